@@ -22,6 +22,7 @@ from alertscope.functions import (
 )
 from alertscope.operators import count_by, top_k, with_known_country, with_known_ip, within_last
 from alertscope.schema import GEO_FAMILIES
+from alertscope.sources.feeds import ALERTS_CTE_SQL, RISK_SCORE_SQL, risk_label_sql
 
 DAY = dt.timedelta(days=1)
 WEEK = dt.timedelta(days=7)
@@ -134,3 +135,67 @@ def kpis(alerts: DataFrame, as_of=None) -> DataFrame:
         risk_label("mean_score").alias("nivel_riesgo"),
         "clientes_afectados",
     )
+
+
+# DuckDB statements of the reports above (views named after the raw tables;
+# `{as_of}` stands for the report instant as 'YYYY-MM-DD HH:MM:SS').
+ATTACKS_BY_TYPE_SQL = ALERTS_CTE_SQL + """
+SELECT t.descripcion AS name, CAST(count(*) AS BIGINT) AS value
+FROM alerts a JOIN tipos_ataques t ON a.id_tipo = t.id_tipo
+GROUP BY t.descripcion ORDER BY value DESC, name ASC NULLS LAST
+"""
+
+ATTACKS_BY_HOUR_SQL = ALERTS_CTE_SQL + """
+SELECT CAST(hora_us // 3600000000 AS INTEGER) AS hour, count(*) AS count
+FROM alerts WHERE hora_us IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+ATTACKS_BY_DAY_SQL = ALERTS_CTE_SQL + """
+SELECT coalesce(CAST(fecha AS VARCHAR), 'None') AS date, count(*) AS count
+FROM alerts GROUP BY fecha ORDER BY fecha ASC NULLS LAST
+"""
+
+ATTACKS_BY_COUNTRY_SQL = ALERTS_CTE_SQL + """
+SELECT country, count(*) AS count FROM alerts
+WHERE familia <> 'phishing' AND country IS NOT NULL
+GROUP BY country ORDER BY count DESC, country ASC
+"""
+
+KPIS_SQL = ALERTS_CTE_SQL + """
+SELECT count(*) AS total_alertas,
+       count(*) FILTER (WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 24 HOUR) AS ultimas_24h,
+       """ + risk_label_sql("avg(" + RISK_SCORE_SQL + ")") + """ AS nivel_riesgo,
+       count(DISTINCT id_cliente) AS clientes_afectados
+FROM alerts
+"""
+
+ATTACKS_LAST_7_DAYS_SQL = ALERTS_CTE_SQL + """
+SELECT CAST(fecha AS VARCHAR) AS fecha, count(*) AS total FROM alerts
+WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 7 DAY
+GROUP BY alerts.fecha ORDER BY alerts.fecha
+"""
+
+ATTACKS_LAST_24H_SQL = ALERTS_CTE_SQL + """
+SELECT lpad(CAST(hora_us // 3600000000 AS VARCHAR), 2, '0') || ':00' AS hora, count(*) AS total
+FROM alerts WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 24 HOUR
+GROUP BY 1 ORDER BY 1
+"""
+
+TOP_IPS_SQL = ALERTS_CTE_SQL + """
+SELECT ip, count(*) AS count FROM alerts WHERE ip IS NOT NULL
+GROUP BY ip ORDER BY count DESC, ip ASC LIMIT 10
+"""
+
+KPI_TOTAL_ALERTS_SQL = ALERTS_CTE_SQL + "SELECT count(*) AS total_alertas FROM alerts"
+
+KPI_LAST_24H_SQL = ALERTS_CTE_SQL + """
+SELECT count(*) FILTER (WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 24 HOUR) AS ultimas_24h FROM alerts
+"""
+
+KPI_RISK_LEVEL_SQL = ALERTS_CTE_SQL + (
+    "SELECT " + risk_label_sql("avg(" + RISK_SCORE_SQL + ")") + " AS nivel_riesgo FROM alerts"
+)
+
+KPI_AFFECTED_CLIENTS_SQL = ALERTS_CTE_SQL + (
+    "SELECT count(DISTINCT id_cliente) AS clientes_afectados FROM alerts"
+)

@@ -99,3 +99,54 @@ def read_raw_feeds(
 ) -> DataFrame:
     """All raw feed columns stacked, with `familia` and one merged `country` column."""
     return union_alerts(conform_raw_feed(read_raw_feed(spark, location, f), f) for f in families)
+
+
+# DuckDB statement of the unified alerts over the raw feed tables (registered
+# as views under their table names); it is the independent statement of the
+# conforming rules above that the tests compare the Spark plans against.
+UNIFIED_ALERTS_SQL = """
+WITH raw AS (
+    SELECT 'phishing' AS familia, id, id_tipo, fecha, hora, riesgo, id_cliente, ip,
+           CAST(NULL AS VARCHAR) AS country FROM alertas_phishing
+    UNION ALL
+    SELECT 'fuerza_bruta', id, id_tipo, fecha, hora, riesgo, id_cliente, ip, codigo_pais
+    FROM alertas_fuerza_bruta
+    UNION ALL
+    SELECT 'dos', id, id_tipo, fecha, hora, riesgo, id_cliente, ip, codigo_pais FROM alertas_dos
+    UNION ALL
+    SELECT 'ddos', id, id_tipo, fecha, hora, riesgo, id_cliente, ip, codigo_pais FROM alertas_ddos
+    UNION ALL
+    SELECT 'login_sospechoso', id, id_tipo, fecha, hora, riesgo, id_cliente, ip, pais
+    FROM alertas_login_sospechoso
+), parsed AS (
+    SELECT *,
+           CAST(substr(hora, 1, 2) AS BIGINT) * 3600000000
+         + CAST(substr(hora, 4, 2) AS BIGINT) * 60000000
+         + CAST(substr(hora, 7, 2) AS BIGINT) * 1000000
+         + CASE WHEN length(hora) > 8 THEN CAST(substr(hora, 10, 6) AS BIGINT) ELSE 0 END AS hora_us
+    FROM raw
+)
+SELECT familia, id, id_tipo, fecha, hora_us,
+       CAST(fecha AS TIMESTAMP) + to_microseconds(hora_us) AS ts,
+       riesgo, id_cliente, ip, country
+FROM parsed
+"""
+
+# Prefix that makes the unified alerts available as `alerts` to a DuckDB query.
+ALERTS_CTE_SQL = "WITH alerts AS (" + UNIFIED_ALERTS_SQL + ")\n"
+
+# DuckDB score of a raw label and label of a mean, as used by the report SQL.
+RISK_SCORE_SQL = (
+    "CASE WHEN upper(riesgo) = 'BAJO' THEN 1 WHEN upper(riesgo) = 'MEDIO' THEN 2 "
+    "WHEN upper(riesgo) = 'ALTO' THEN 3 "
+    "WHEN upper(riesgo) IN ('CRÍTICO', 'CRITICO', 'CRÍTICA', 'CRITICA') THEN 4 END"
+)
+
+
+def risk_label_sql(mean_sql: str) -> str:
+    """DuckDB text of the risk label of a mean expression."""
+    m = f"coalesce({mean_sql}, 0)"
+    return (
+        f"CASE WHEN {m} < 1.5 THEN 'BAJO' WHEN {m} < 2.5 THEN 'MEDIO' "
+        f"WHEN {m} < 3.5 THEN 'ALTO' ELSE 'CRÍTICO' END"
+    )
