@@ -8,10 +8,13 @@ time of the session.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from alertscope.plans import dashboard
-from alertscope.sources import read_alerts, read_attack_types
+from alertscope.plans import activity, breakdowns, building_blocks, dashboard, quality, two_feed
+from alertscope.schema import GEO_FAMILIES, TWO_FEED_FAMILIES
+from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds
 
 
 def attacks_by_type(spark: SparkSession, location: str) -> DataFrame:
@@ -60,3 +63,209 @@ def kpi_risk_level(spark: SparkSession, location: str) -> DataFrame:
 
 def kpi_affected_clients(spark: SparkSession, location: str) -> DataFrame:
     return dashboard.kpi_affected_clients(read_alerts(spark, location))
+
+
+# Row-level building blocks --------------------------------------------------
+
+def conformed_feed(spark: SparkSession, location: str, familia: str = "phishing") -> DataFrame:
+    """One feed conformed to the canonical alert columns."""
+    return conform_feed(read_raw_feed(spark, location, familia), familia)
+
+
+def attack_types(spark: SparkSession, location: str) -> DataFrame:
+    return read_attack_types(spark, location)
+
+
+def geo_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return building_blocks.geo_alerts(read_alerts(spark, location, GEO_FAMILIES))
+
+
+def two_feed_alerts(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return building_blocks.two_feed_alerts(read_alerts(spark, location, families), families)
+
+
+def alerts_with_type(spark: SparkSession, location: str) -> DataFrame:
+    return building_blocks.alerts_with_type(read_alerts(spark, location), read_attack_types(spark, location))
+
+
+def scored_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return building_blocks.scored_alerts(read_alerts(spark, location))
+
+
+def recent_alerts(spark: SparkSession, location: str, as_of=None, window=dt.timedelta(hours=24)) -> DataFrame:
+    return building_blocks.recent_alerts(read_alerts(spark, location), as_of, window)
+
+
+def calendar_week_alerts(spark: SparkSession, location: str, as_of=None, days: int = 7) -> DataFrame:
+    return building_blocks.calendar_week_alerts(read_alerts(spark, location), as_of, days)
+
+
+# Two-feed dashboard ------------------------------------------------------------
+
+def attacks_by_family(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return two_feed.attacks_by_family(read_alerts(spark, location, families), families)
+
+
+def attacks_calendar_week(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return two_feed.attacks_calendar_week(read_alerts(spark, location, families), as_of, families)
+
+
+def attacks_by_timestamp_hour(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return two_feed.attacks_by_timestamp_hour(read_alerts(spark, location, families), families)
+
+
+def kpis_basic(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return two_feed.kpis_basic(read_alerts(spark, location, families), as_of, families, "ts")
+
+
+def kpis_basic_by_date(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
+    return two_feed.kpis_basic(read_alerts(spark, location, families), as_of, families, "fecha")
+
+
+# Breakdowns ---------------------------------------------------------------------
+
+def attacks_by_type_and_day(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.attacks_by_type_and_day(read_alerts(spark, location), read_attack_types(spark, location))
+
+
+def attacks_by_family_and_hour(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.attacks_by_family_and_hour(read_alerts(spark, location))
+
+
+def attacks_by_family_and_day(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.attacks_by_family_and_day(read_alerts(spark, location))
+
+
+def attacks_by_country_and_family(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.attacks_by_country_and_family(read_alerts(spark, location, GEO_FAMILIES))
+
+
+def risk_level_by_family(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.risk_level_by_family(read_alerts(spark, location))
+
+
+def risk_level_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.risk_level_by_day(read_alerts(spark, location))
+
+
+def mean_risk_score(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.mean_risk_score(read_alerts(spark, location))
+
+
+def daily_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.daily_kpis(read_alerts(spark, location))
+
+
+def affected_clients_by_family(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.affected_clients_by_family(read_alerts(spark, location))
+
+
+def affected_clients_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.affected_clients_by_day(read_alerts(spark, location))
+
+
+def top_ips_by_family(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    return breakdowns.top_ips_by_family(read_alerts(spark, location), k)
+
+
+# Activity windows and profiles -----------------------------------------------
+
+def top_ips_last_24h(spark: SparkSession, location: str, as_of=None, k: int = 10) -> DataFrame:
+    return activity.top_ips_last_24h(read_alerts(spark, location), as_of, k)
+
+
+def top_countries_last_7_days(spark: SparkSession, location: str, as_of=None, k: int = 10) -> DataFrame:
+    return activity.top_countries_last_7_days(read_alerts(spark, location, GEO_FAMILIES), as_of, k)
+
+
+def hourly_counts_last_7_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return activity.hourly_counts_last_7_days(read_alerts(spark, location), as_of)
+
+
+def attacks_by_type_last_7_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return activity.attacks_by_type_last_7_days(
+        read_alerts(spark, location), read_attack_types(spark, location), as_of
+    )
+
+
+def trailing_24h_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    return activity.trailing_24h_by_hour(read_alerts(spark, location))
+
+
+def trailing_7_days_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return activity.trailing_7_days_by_day(read_alerts(spark, location))
+
+
+def weekday_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
+    return activity.weekday_hour_heatmap(read_alerts(spark, location))
+
+
+def peak_hour_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return activity.peak_hour_by_day(read_alerts(spark, location))
+
+
+def client_attack_summary(spark: SparkSession, location: str) -> DataFrame:
+    return activity.client_attack_summary(read_alerts(spark, location))
+
+
+def ip_profile(spark: SparkSession, location: str) -> DataFrame:
+    return activity.ip_profile(read_alerts(spark, location))
+
+
+def new_ips_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return activity.new_ips_by_day(read_alerts(spark, location))
+
+
+def week_over_week_by_family(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return activity.week_over_week_by_family(read_alerts(spark, location), as_of)
+
+
+def top_clients(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    return activity.top_clients(read_alerts(spark, location), k)
+
+
+def future_dated_alerts(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return activity.future_dated_alerts(read_alerts(spark, location), as_of)
+
+
+# Data quality -------------------------------------------------------------------
+
+def feed_quality_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Per-feed defect counts; with `output`, also written there as Parquet (e.g. next to the unified table)."""
+    report = quality.feed_quality_report(read_raw_feeds(spark, location), read_attack_types(spark, location))
+    if output is not None:
+        report.write.mode("errorifexists").parquet(output)
+        return spark.read.parquet(output).orderBy("familia")
+    return report
+
+
+def repeated_alert_rows(spark: SparkSession, location: str) -> DataFrame:
+    return quality.repeated_alert_rows(read_raw_feeds(spark, location))
+
+
+def conflicting_alert_ids(spark: SparkSession, location: str) -> DataFrame:
+    return quality.conflicting_alert_ids(read_raw_feeds(spark, location))
+
+
+def orphan_type_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_type_alerts(read_alerts(spark, location), read_attack_types(spark, location))
+
+
+def unused_attack_types(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unused_attack_types(read_alerts(spark, location), read_attack_types(spark, location))
+
+
+def type_description_collisions(spark: SparkSession, location: str) -> DataFrame:
+    return quality.type_description_collisions(read_attack_types(spark, location))
+
+
+def risk_label_distribution(spark: SparkSession, location: str) -> DataFrame:
+    return quality.risk_label_distribution(read_alerts(spark, location))
+
+
+def unscored_risk_labels(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unscored_risk_labels(read_alerts(spark, location))
+
+
+def multi_family_ips(spark: SparkSession, location: str) -> DataFrame:
+    return quality.multi_family_ips(read_alerts(spark, location))
