@@ -23,7 +23,7 @@ from alertscope.operators import (
     within_last,
 )
 from alertscope.schema import GEO_FAMILIES, TWO_FEED_FAMILIES
-from alertscope.sources.feeds import ALERTS_CTE_SQL, RISK_SCORE_SQL
+from alertscope.sources.feeds import ALERTS_CTE_SQL, RISK_SCORE_SQL, UNIFIED_ALERTS_SQL
 
 
 def geo_alerts(alerts: DataFrame) -> DataFrame:
@@ -102,3 +102,7 @@ SELECT familia, id, fecha FROM alerts WHERE fecha >= CAST(TIMESTAMP '{as_of}' AS
 """
 
 ATTACK_TYPES_SQL = "SELECT id_tipo, descripcion FROM tipos_ataques"
+
+__all__ = [
+    "UNIFIED_ALERTS_SQL",
+]

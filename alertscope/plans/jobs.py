@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertscope.plans import activity, breakdowns, building_blocks, dashboard, quality, two_feed
+from alertscope.plans import activity, breakdowns, building_blocks, dashboard, quality, refresh, two_feed
 from alertscope.schema import GEO_FAMILIES, TWO_FEED_FAMILIES
-from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds
+from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
+from alertscope.sources.tables import new_run_dir
 
 
 def attacks_by_type(spark: SparkSession, location: str) -> DataFrame:
@@ -269,3 +270,20 @@ def unscored_risk_labels(spark: SparkSession, location: str) -> DataFrame:
 
 def multi_family_ips(spark: SparkSession, location: str) -> DataFrame:
     return quality.multi_family_ips(read_alerts(spark, location))
+
+
+# Tables and sinks ---------------------------------------------------------------
+
+def unify_alert_feeds(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Write the unified alert table (default: under the shared work folder) and return it."""
+    return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, "unified_alerts"))
+
+
+def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: str | None = None) -> DataFrame:
+    """Write the eight live reports as JSON (default: under the shared work folder); return the records."""
+    return refresh.refresh_dashboard(
+        read_alerts(spark, location),
+        read_attack_types(spark, location),
+        output or new_run_dir(spark, "dashboard"),
+        as_of,
+    )
