@@ -12,7 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertscope.plans import activity, breakdowns, building_blocks, dashboard, quality, refresh, two_feed
+from alertscope.plans import (
+    activity,
+    approximate,
+    arrival,
+    breakdowns,
+    building_blocks,
+    campaigns,
+    dashboard,
+    quality,
+    refresh,
+    two_feed,
+)
 from alertscope.schema import GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
 from alertscope.sources.tables import new_run_dir
@@ -287,3 +298,37 @@ def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: st
         output or new_run_dir(spark, "dashboard"),
         as_of,
     )
+
+
+# Approximate figures, campaigns and arrival lateness --------------------------
+
+def approx_affected_clients(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_affected_clients(read_alerts(spark, location))
+
+
+def approx_affected_clients_by_family(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_affected_clients_by_family(read_alerts(spark, location))
+
+
+def approx_distinct_ips_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_distinct_ips_by_day(read_alerts(spark, location))
+
+
+def approx_top_ips(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    return approximate.approx_top_ips(read_alerts(spark, location), k)
+
+
+def approx_hourly_volume_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_hourly_volume_quantiles(read_alerts(spark, location))
+
+
+def sampled_risk_level(spark: SparkSession, location: str, fraction: float = 0.05, seed: int | None = None) -> DataFrame:
+    return approximate.sampled_risk_level(read_alerts(spark, location), fraction, seed)
+
+
+def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
+    return campaigns.attacker_client_campaigns(read_alerts(spark, location))
+
+
+def late_arrival_monitor(spark: SparkSession, location: str, late_after_hours: float = 1.0) -> DataFrame:
+    return arrival.late_arrival_monitor(read_alerts(spark, location), late_after_hours)
