@@ -162,13 +162,22 @@ def ip_profile(alerts: DataFrame) -> DataFrame:
 
 
 def new_ips_by_day(alerts: DataFrame) -> DataFrame:
-    """Per date that is some address's first date: addresses first seen then, and addresses active then."""
+    """Per date that is some address's first date: addresses first seen then, and addresses active then.
+
+    One scan: the distinct (address, date) pairs are formed with map-side
+    de-duplication (a hot address collapses to one row per day), each pair is
+    marked when its date is the address's earliest, and the marks are counted
+    per date. The per-address window holds at most one row per day.
+    """
     pairs = with_known_ip(alerts).where(F.col("fecha").isNotNull()).select("ip", "fecha").distinct()
-    first = pairs.groupBy("ip").agg(F.min("fecha").alias("fecha")).groupBy("fecha").agg(
-        F.count(F.lit(1)).alias("new_ips")
+    first = F.min("fecha").over(Window.partitionBy("ip"))
+    return (
+        pairs.select("fecha", (F.col("fecha") == first).alias("is_first"))
+        .groupBy("fecha")
+        .agg(F.count_if("is_first").alias("new_ips"), F.count(F.lit(1)).alias("active_ips"))
+        .where(F.col("new_ips") > 0)
+        .orderBy("fecha")
     )
-    active = pairs.groupBy("fecha").agg(F.count(F.lit(1)).alias("active_ips"))
-    return first.join(active, "fecha", "inner").select("fecha", "new_ips", "active_ips").orderBy("fecha")
 
 
 def week_over_week_by_family(alerts: DataFrame, as_of=None) -> DataFrame:
