@@ -6,7 +6,7 @@ Every right node carries a label, the smallest right node known to share its
 component. Each round sends labels left (min per left node), back right (min
 per right node) and then jumps each label to its label's label, so chains
 shrink geometrically. Labels are checkpointed every round to cut the lineage,
-and the loop ends when no label changes. Per round the driver receives one
+and the loop ends when no label changes. Per round the Spark driver receives one
 number; all the work is joins and grouped minima on the executors.
 """
 

@@ -2,7 +2,7 @@
 
 Every function takes the unified alert DataFrame (see
 `alertscope.sources.read_alerts`) and returns a lazily planned, ordered
-DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
