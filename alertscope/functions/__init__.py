@@ -14,6 +14,8 @@ from alertscope.functions.instants import (
     hora_to_micros,
     hour_of_day,
     hour_of_timestamp,
+    hour_start,
+    micros_between,
     rolling_cutoff,
 )
 from alertscope.functions.labels import date_label, hour_label
@@ -38,6 +40,8 @@ __all__ = [
     "hour_label",
     "hour_of_day",
     "hour_of_timestamp",
+    "hour_start",
+    "micros_between",
     "mean_or_zero",
     "risk_label",
     "risk_score",

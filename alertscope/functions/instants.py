@@ -107,3 +107,33 @@ def rolling_cutoff(as_of: str | dt.datetime | None, window: dt.timedelta | str |
 def calendar_cutoff(as_of: str | dt.datetime | None, days: int) -> Column:
     """Midnight of the calendar day `days` days before the date of `as_of`, as a DATE."""
     return F.date_sub(as_of_literal(as_of).cast("date"), int(days))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The instant truncated to its whole hour, computed on wall-clock fields (no zone involved)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0).cast("decimal(8,6)")
+    )
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, from its wall-clock fields.
+
+    Built from the date and time-of-day fields so that no session time zone
+    (and no daylight-saving gap) takes part.
+    """
+    t = _col(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        days * MICROS_PER_DAY
+        + F.hour(t).cast("bigint") * MICROS_PER_HOUR
+        + F.minute(t).cast("bigint") * (60 * MICROS_PER_SECOND)
+        + (seconds * MICROS_PER_SECOND).cast("bigint")
+    )
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from `start` to `end` (zone-free timestamps)."""
+    return epoch_micros(end) - epoch_micros(start)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertscope.functions import as_of_literal, hour_of_day, risk_score, rolling_cutoff
+from alertscope.functions import as_of_literal, hour_of_day, hour_start, risk_score, rolling_cutoff
 from alertscope.operators import count_by, select_families, top_k, with_known_country, with_known_ip, within_last
 from alertscope.plans.dashboard import attacks_by_type
 from alertscope.schema import FAMILIES, GEO_FAMILIES
@@ -72,7 +72,7 @@ def trailing_24h_by_hour(alerts: DataFrame) -> DataFrame:
     """For each clock hour with alerts, its alerts and those of the 24 hours ending with it."""
     hourly = (
         alerts.where(F.col("ts").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(hour_start("ts").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("alerts_in_hour"))
     )
     return (

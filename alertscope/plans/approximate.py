@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.functions import risk_label, risk_score
+from alertscope.functions import hour_start, risk_label, risk_score
 from alertscope.operators import with_known_ip
 
 # Relative standard deviation of the distinct-count sketches: 1% (about 2**14
@@ -68,7 +68,7 @@ def approx_hourly_volume_quantiles(alerts: DataFrame, accuracy: int = QUANTILE_A
     """Per family: clock hours with alerts, and the median and 95th percentile of their counts."""
     hourly = (
         alerts.where(F.col("ts").isNotNull())
-        .groupBy("familia", F.date_trunc("hour", F.col("ts")).alias("hour"))
+        .groupBy("familia", hour_start("ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     q = F.percentile_approx("n", [0.5, 0.95], accuracy)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertscope.functions import micros_between
 from alertscope.operators.joins import broadcast_if_small
 
 HOUR_MICROS = 3_600_000_000.0
@@ -48,7 +49,7 @@ def arrival_lateness(alerts: DataFrame, block_size: int = 1_000, blocks_per_grou
         broadcast_if_small(group_marks), ["familia", "grp"], "left"
     )
     mark = F.greatest("mark_row", "mark_block", "mark_grp")
-    behind = F.unix_micros(mark.cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    behind = micros_between(F.col("ts"), mark)
     return marked.select(
         "familia",
         "fecha",

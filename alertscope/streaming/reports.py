@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertscope.functions import hour_of_day, risk_label, risk_score, rolling_cutoff
+from alertscope.functions import hour_of_day, hour_start, risk_label, risk_score, rolling_cutoff
 from alertscope.operators import top_k
 from alertscope.schema import FAMILIES, GEO_FAMILIES
 from alertscope.sources.feeds import read_attack_types
@@ -86,7 +86,7 @@ def _finish_kpis(state: DataFrame, spark: SparkSession, location: str) -> DataFr
 def _family_hour(stream: DataFrame, as_of) -> DataFrame:
     return (
         stream.where(F.col("ts").isNotNull())
-        .groupBy("familia", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("window_start"))
+        .groupBy("familia", hour_start("ts").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
 

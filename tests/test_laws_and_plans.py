@@ -53,11 +53,21 @@ def test_results_do_not_depend_on_partitioning(spark, loc):
         assert_same_rows(rows_of(build(alerts)), rows_of(build(alerts.repartition(13, "ip"))), ordered=True)
 
 
-def test_results_do_not_depend_on_session_time_zone(spark, loc):
-    before = rows_of(jobs.kpis(spark, loc, AS_OF)) + rows_of(jobs.attacks_last_24h(spark, loc, AS_OF))
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata", "Europe/Madrid"])
+def test_results_do_not_depend_on_session_time_zone(spark, loc, zone):
+    def run():
+        return (
+            rows_of(jobs.kpis(spark, loc, AS_OF))
+            + rows_of(jobs.attacks_last_24h(spark, loc, AS_OF))
+            + rows_of(jobs.trailing_24h_by_hour(spark, loc))
+            + rows_of(jobs.approx_hourly_volume_quantiles(spark, loc))
+            + rows_of(jobs.late_arrival_monitor(spark, loc))
+        )
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        after = rows_of(jobs.kpis(spark, loc, AS_OF)) + rows_of(jobs.attacks_last_24h(spark, loc, AS_OF))
+        after = run()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
