@@ -204,3 +204,23 @@ SELECT familia, ip, count, CAST(rank AS INTEGER) AS rank FROM (
     FROM (SELECT familia, ip, count(*) AS count FROM alerts WHERE ip IS NOT NULL GROUP BY 1, 2)
 ) WHERE rank <= 10 ORDER BY familia, rank
 """
+
+
+def risk_level_by_family_and_day(alerts: DataFrame) -> DataFrame:
+    """Per family and date (NULL date its own row): alerts, scored alerts, mean score and risk label."""
+    return (
+        alerts.groupBy("familia", "fecha")
+        .agg(F.count(F.lit(1)).alias("alerts"), *_risk_aggs())
+        .select(
+            "familia", "fecha", "alerts", "scored", "mean_score", risk_label("mean_score").alias("nivel_riesgo")
+        )
+        .orderBy("familia", F.asc_nulls_last("fecha"))
+    )
+
+
+RISK_LEVEL_BY_FAMILY_AND_DAY_SQL = ALERTS_CTE_SQL + """
+SELECT familia, fecha, count(*) AS alerts, count(score) AS scored, avg(score) AS mean_score,
+       """ + risk_label_sql("avg(score)") + """ AS nivel_riesgo
+FROM (SELECT familia, fecha, """ + RISK_SCORE_SQL + """ AS score FROM alerts)
+GROUP BY familia, fecha ORDER BY familia, fecha NULLS LAST
+"""

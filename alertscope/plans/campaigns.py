@@ -27,3 +27,34 @@ def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
         .select("ip", F.col("label").alias("campaign"), "campaign_ips", "campaign_clients")
         .orderBy("campaign", "ip")
     )
+
+
+def campaign_summary(alerts: DataFrame) -> DataFrame:
+    """One row per campaign: its size, the alerts raised by its addresses, their families and period.
+
+    Columns: campaign (smallest customer id), campaign_ips, campaign_clients,
+    alerts (alerts whose address belongs to the campaign), families (sorted),
+    first_seen and last_seen (earliest and latest non-NULL instant).
+    """
+    members = attacker_client_campaigns(alerts).select("ip", "campaign", "campaign_ips", "campaign_clients")
+    per_ip = (
+        alerts.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
+        .groupBy("ip")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.collect_set("familia").alias("families"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+    return (
+        members.join(per_ip, "ip")
+        .groupBy("campaign", "campaign_ips", "campaign_clients")
+        .agg(
+            F.sum("alerts").cast("bigint").alias("alerts"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("families")))).alias("families"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .orderBy(F.desc("alerts"), "campaign")
+    )

@@ -332,3 +332,11 @@ def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
 
 def late_arrival_monitor(spark: SparkSession, location: str, late_after_hours: float = 1.0) -> DataFrame:
     return arrival.late_arrival_monitor(read_alerts(spark, location), late_after_hours)
+
+
+def risk_level_by_family_and_day(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.risk_level_by_family_and_day(read_alerts(spark, location))
+
+
+def campaign_summary(spark: SparkSession, location: str) -> DataFrame:
+    return campaigns.campaign_summary(read_alerts(spark, location))

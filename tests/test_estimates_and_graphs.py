@@ -146,3 +146,22 @@ def test_lateness_on_real_feed_matches_pandas(spark):
     merged = got.drop_duplicates("id").merge(pdf[["id", "late"]], on="id")
     assert len(merged) == len(pdf)
     assert (merged["lateness_h"] - merged["late"]).abs().max() < 1e-9
+
+
+def test_campaign_summary_matches_brute_force(spark):
+    alerts = read_alerts(spark, data_dir("odd"))
+    edges = alerts.where("ip IS NOT NULL AND ip <> '' AND id_cliente IS NOT NULL").select("ip", "id_cliente").distinct()
+    members = _components([(r[0], r[1]) for r in edges.collect()])
+    per_ip = {
+        r[0]: (r[1], set(r[2]))
+        for r in alerts.where("ip IS NOT NULL AND ip <> ''").groupBy("ip")
+        .agg(F.count("*"), F.collect_set("familia")).collect()
+    }
+    expected = {}
+    for ip, (campaign, n_ips, n_clients) in members.items():
+        alerts_n, fams = per_ip[ip]
+        entry = expected.setdefault(campaign, [n_ips, n_clients, 0, set()])
+        entry[2] += alerts_n
+        entry[3] |= fams
+    got = {r[0]: [r[1], r[2], r[3], set(r[4])] for r in rows_of(campaigns.campaign_summary(alerts))}
+    assert got == expected
