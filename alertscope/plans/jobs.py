@@ -4,6 +4,11 @@ Each job takes a SparkSession and the folder that holds the tables
 (`<location>/<table>.parquet`), plus the report's own parameters, and returns
 the result DataFrame. Jobs with `as_of` default to the current wall-clock
 time of the session.
+
+When the folder also holds a committed unified alert table
+(`<location>/unified_alerts`, written by `unify_alert_feeds`), reports read it
+instead of conforming the raw feeds again; its `fecha` partitions let the
+rolling reports skip every day outside their window.
 """
 
 from __future__ import annotations
@@ -24,57 +29,70 @@ from alertscope.plans import (
     refresh,
     two_feed,
 )
-from alertscope.schema import GEO_FAMILIES, TWO_FEED_FAMILIES
+from alertscope.operators import select_families
+from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
-from alertscope.sources.tables import new_run_dir
+from alertscope.sources.tables import latest_snapshot, new_run_dir
+
+
+UNIFIED_TABLE = "unified_alerts"
+
+
+def alerts_of(spark: SparkSession, location: str, families=FAMILIES) -> DataFrame:
+    """The unified alerts of a data folder: its unified table if committed, else the conformed raw feeds."""
+    table = f"{location.rstrip('/')}/{UNIFIED_TABLE}"
+    if latest_snapshot(spark, table) is None:
+        return read_alerts(spark, location, families)
+    alerts = unified.read_unified_alerts(spark, table)
+    return alerts if tuple(families) == tuple(FAMILIES) else select_families(alerts, families)
 
 
 def attacks_by_type(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.attacks_by_type(read_alerts(spark, location), read_attack_types(spark, location))
+    return dashboard.attacks_by_type(alerts_of(spark, location), read_attack_types(spark, location))
 
 
 def attacks_by_hour(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.attacks_by_hour(read_alerts(spark, location))
+    return dashboard.attacks_by_hour(alerts_of(spark, location))
 
 
 def attacks_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.attacks_by_day(read_alerts(spark, location))
+    return dashboard.attacks_by_day(alerts_of(spark, location))
 
 
 def attacks_by_country(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.attacks_by_country(read_alerts(spark, location))
+    return dashboard.attacks_by_country(alerts_of(spark, location))
 
 
 def kpis(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return dashboard.kpis(read_alerts(spark, location), as_of)
+    return dashboard.kpis(alerts_of(spark, location), as_of)
 
 
 def attacks_last_7_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return dashboard.attacks_last_7_days(read_alerts(spark, location), as_of)
+    return dashboard.attacks_last_7_days(alerts_of(spark, location), as_of)
 
 
 def attacks_last_24h(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return dashboard.attacks_last_24h(read_alerts(spark, location), as_of)
+    return dashboard.attacks_last_24h(alerts_of(spark, location), as_of)
 
 
 def top_ips(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
-    return dashboard.top_ips(read_alerts(spark, location), k)
+    return dashboard.top_ips(alerts_of(spark, location), k)
 
 
 def kpi_total_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.kpi_total_alerts(read_alerts(spark, location))
+    return dashboard.kpi_total_alerts(alerts_of(spark, location))
 
 
 def kpi_last_24h(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return dashboard.kpi_last_24h(read_alerts(spark, location), as_of)
+    return dashboard.kpi_last_24h(alerts_of(spark, location), as_of)
 
 
 def kpi_risk_level(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.kpi_risk_level(read_alerts(spark, location))
+    return dashboard.kpi_risk_level(alerts_of(spark, location))
 
 
 def kpi_affected_clients(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.kpi_affected_clients(read_alerts(spark, location))
+    return dashboard.kpi_affected_clients(alerts_of(spark, location))
 
 
 # Row-level building blocks --------------------------------------------------
@@ -89,155 +107,155 @@ def attack_types(spark: SparkSession, location: str) -> DataFrame:
 
 
 def geo_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return building_blocks.geo_alerts(read_alerts(spark, location, GEO_FAMILIES))
+    return building_blocks.geo_alerts(alerts_of(spark, location, GEO_FAMILIES))
 
 
 def two_feed_alerts(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return building_blocks.two_feed_alerts(read_alerts(spark, location, families), families)
+    return building_blocks.two_feed_alerts(alerts_of(spark, location, families), families)
 
 
 def alerts_with_type(spark: SparkSession, location: str) -> DataFrame:
-    return building_blocks.alerts_with_type(read_alerts(spark, location), read_attack_types(spark, location))
+    return building_blocks.alerts_with_type(alerts_of(spark, location), read_attack_types(spark, location))
 
 
 def scored_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return building_blocks.scored_alerts(read_alerts(spark, location))
+    return building_blocks.scored_alerts(alerts_of(spark, location))
 
 
 def recent_alerts(spark: SparkSession, location: str, as_of=None, window=dt.timedelta(hours=24)) -> DataFrame:
-    return building_blocks.recent_alerts(read_alerts(spark, location), as_of, window)
+    return building_blocks.recent_alerts(alerts_of(spark, location), as_of, window)
 
 
 def calendar_week_alerts(spark: SparkSession, location: str, as_of=None, days: int = 7) -> DataFrame:
-    return building_blocks.calendar_week_alerts(read_alerts(spark, location), as_of, days)
+    return building_blocks.calendar_week_alerts(alerts_of(spark, location), as_of, days)
 
 
 # Two-feed dashboard ------------------------------------------------------------
 
 def attacks_by_family(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return two_feed.attacks_by_family(read_alerts(spark, location, families), families)
+    return two_feed.attacks_by_family(alerts_of(spark, location, families), families)
 
 
 def attacks_calendar_week(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return two_feed.attacks_calendar_week(read_alerts(spark, location, families), as_of, families)
+    return two_feed.attacks_calendar_week(alerts_of(spark, location, families), as_of, families)
 
 
 def attacks_by_timestamp_hour(spark: SparkSession, location: str, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return two_feed.attacks_by_timestamp_hour(read_alerts(spark, location, families), families)
+    return two_feed.attacks_by_timestamp_hour(alerts_of(spark, location, families), families)
 
 
 def kpis_basic(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return two_feed.kpis_basic(read_alerts(spark, location, families), as_of, families, "ts")
+    return two_feed.kpis_basic(alerts_of(spark, location, families), as_of, families, "ts")
 
 
 def kpis_basic_by_date(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
-    return two_feed.kpis_basic(read_alerts(spark, location, families), as_of, families, "fecha")
+    return two_feed.kpis_basic(alerts_of(spark, location, families), as_of, families, "fecha")
 
 
 # Breakdowns ---------------------------------------------------------------------
 
 def attacks_by_type_and_day(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.attacks_by_type_and_day(read_alerts(spark, location), read_attack_types(spark, location))
+    return breakdowns.attacks_by_type_and_day(alerts_of(spark, location), read_attack_types(spark, location))
 
 
 def attacks_by_family_and_hour(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.attacks_by_family_and_hour(read_alerts(spark, location))
+    return breakdowns.attacks_by_family_and_hour(alerts_of(spark, location))
 
 
 def attacks_by_family_and_day(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.attacks_by_family_and_day(read_alerts(spark, location))
+    return breakdowns.attacks_by_family_and_day(alerts_of(spark, location))
 
 
 def attacks_by_country_and_family(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.attacks_by_country_and_family(read_alerts(spark, location, GEO_FAMILIES))
+    return breakdowns.attacks_by_country_and_family(alerts_of(spark, location, GEO_FAMILIES))
 
 
 def risk_level_by_family(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.risk_level_by_family(read_alerts(spark, location))
+    return breakdowns.risk_level_by_family(alerts_of(spark, location))
 
 
 def risk_level_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.risk_level_by_day(read_alerts(spark, location))
+    return breakdowns.risk_level_by_day(alerts_of(spark, location))
 
 
 def mean_risk_score(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.mean_risk_score(read_alerts(spark, location))
+    return breakdowns.mean_risk_score(alerts_of(spark, location))
 
 
 def daily_kpis(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.daily_kpis(read_alerts(spark, location))
+    return breakdowns.daily_kpis(alerts_of(spark, location))
 
 
 def affected_clients_by_family(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.affected_clients_by_family(read_alerts(spark, location))
+    return breakdowns.affected_clients_by_family(alerts_of(spark, location))
 
 
 def affected_clients_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.affected_clients_by_day(read_alerts(spark, location))
+    return breakdowns.affected_clients_by_day(alerts_of(spark, location))
 
 
 def top_ips_by_family(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
-    return breakdowns.top_ips_by_family(read_alerts(spark, location), k)
+    return breakdowns.top_ips_by_family(alerts_of(spark, location), k)
 
 
 # Activity windows and profiles -----------------------------------------------
 
 def top_ips_last_24h(spark: SparkSession, location: str, as_of=None, k: int = 10) -> DataFrame:
-    return activity.top_ips_last_24h(read_alerts(spark, location), as_of, k)
+    return activity.top_ips_last_24h(alerts_of(spark, location), as_of, k)
 
 
 def top_countries_last_7_days(spark: SparkSession, location: str, as_of=None, k: int = 10) -> DataFrame:
-    return activity.top_countries_last_7_days(read_alerts(spark, location, GEO_FAMILIES), as_of, k)
+    return activity.top_countries_last_7_days(alerts_of(spark, location, GEO_FAMILIES), as_of, k)
 
 
 def hourly_counts_last_7_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return activity.hourly_counts_last_7_days(read_alerts(spark, location), as_of)
+    return activity.hourly_counts_last_7_days(alerts_of(spark, location), as_of)
 
 
 def attacks_by_type_last_7_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return activity.attacks_by_type_last_7_days(
-        read_alerts(spark, location), read_attack_types(spark, location), as_of
+        alerts_of(spark, location), read_attack_types(spark, location), as_of
     )
 
 
 def trailing_24h_by_hour(spark: SparkSession, location: str) -> DataFrame:
-    return activity.trailing_24h_by_hour(read_alerts(spark, location))
+    return activity.trailing_24h_by_hour(alerts_of(spark, location))
 
 
 def trailing_7_days_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return activity.trailing_7_days_by_day(read_alerts(spark, location))
+    return activity.trailing_7_days_by_day(alerts_of(spark, location))
 
 
 def weekday_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
-    return activity.weekday_hour_heatmap(read_alerts(spark, location))
+    return activity.weekday_hour_heatmap(alerts_of(spark, location))
 
 
 def peak_hour_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return activity.peak_hour_by_day(read_alerts(spark, location))
+    return activity.peak_hour_by_day(alerts_of(spark, location))
 
 
 def client_attack_summary(spark: SparkSession, location: str) -> DataFrame:
-    return activity.client_attack_summary(read_alerts(spark, location))
+    return activity.client_attack_summary(alerts_of(spark, location))
 
 
 def ip_profile(spark: SparkSession, location: str) -> DataFrame:
-    return activity.ip_profile(read_alerts(spark, location))
+    return activity.ip_profile(alerts_of(spark, location))
 
 
 def new_ips_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return activity.new_ips_by_day(read_alerts(spark, location))
+    return activity.new_ips_by_day(alerts_of(spark, location))
 
 
 def week_over_week_by_family(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return activity.week_over_week_by_family(read_alerts(spark, location), as_of)
+    return activity.week_over_week_by_family(alerts_of(spark, location), as_of)
 
 
 def top_clients(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
-    return activity.top_clients(read_alerts(spark, location), k)
+    return activity.top_clients(alerts_of(spark, location), k)
 
 
 def future_dated_alerts(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return activity.future_dated_alerts(read_alerts(spark, location), as_of)
+    return activity.future_dated_alerts(alerts_of(spark, location), as_of)
 
 
 # Data quality -------------------------------------------------------------------
@@ -260,11 +278,11 @@ def conflicting_alert_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_type_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return quality.orphan_type_alerts(read_alerts(spark, location), read_attack_types(spark, location))
+    return quality.orphan_type_alerts(alerts_of(spark, location), read_attack_types(spark, location))
 
 
 def unused_attack_types(spark: SparkSession, location: str) -> DataFrame:
-    return quality.unused_attack_types(read_alerts(spark, location), read_attack_types(spark, location))
+    return quality.unused_attack_types(alerts_of(spark, location), read_attack_types(spark, location))
 
 
 def type_description_collisions(spark: SparkSession, location: str) -> DataFrame:
@@ -272,28 +290,28 @@ def type_description_collisions(spark: SparkSession, location: str) -> DataFrame
 
 
 def risk_label_distribution(spark: SparkSession, location: str) -> DataFrame:
-    return quality.risk_label_distribution(read_alerts(spark, location))
+    return quality.risk_label_distribution(alerts_of(spark, location))
 
 
 def unscored_risk_labels(spark: SparkSession, location: str) -> DataFrame:
-    return quality.unscored_risk_labels(read_alerts(spark, location))
+    return quality.unscored_risk_labels(alerts_of(spark, location))
 
 
 def multi_family_ips(spark: SparkSession, location: str) -> DataFrame:
-    return quality.multi_family_ips(read_alerts(spark, location))
+    return quality.multi_family_ips(alerts_of(spark, location))
 
 
 # Tables and sinks ---------------------------------------------------------------
 
 def unify_alert_feeds(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
     """Write the unified alert table (default: under the shared work folder) and return it."""
-    return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, "unified_alerts"))
+    return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, UNIFIED_TABLE))
 
 
 def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: str | None = None) -> DataFrame:
     """Write the eight live reports as JSON (default: under the shared work folder); return the records."""
     return refresh.refresh_dashboard(
-        read_alerts(spark, location),
+        alerts_of(spark, location),
         read_attack_types(spark, location),
         output or new_run_dir(spark, "dashboard"),
         as_of,
@@ -303,40 +321,40 @@ def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: st
 # Approximate figures, campaigns and arrival lateness --------------------------
 
 def approx_affected_clients(spark: SparkSession, location: str) -> DataFrame:
-    return approximate.approx_affected_clients(read_alerts(spark, location))
+    return approximate.approx_affected_clients(alerts_of(spark, location))
 
 
 def approx_affected_clients_by_family(spark: SparkSession, location: str) -> DataFrame:
-    return approximate.approx_affected_clients_by_family(read_alerts(spark, location))
+    return approximate.approx_affected_clients_by_family(alerts_of(spark, location))
 
 
 def approx_distinct_ips_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return approximate.approx_distinct_ips_by_day(read_alerts(spark, location))
+    return approximate.approx_distinct_ips_by_day(alerts_of(spark, location))
 
 
 def approx_top_ips(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
-    return approximate.approx_top_ips(read_alerts(spark, location), k)
+    return approximate.approx_top_ips(alerts_of(spark, location), k)
 
 
 def approx_hourly_volume_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    return approximate.approx_hourly_volume_quantiles(read_alerts(spark, location))
+    return approximate.approx_hourly_volume_quantiles(alerts_of(spark, location))
 
 
 def sampled_risk_level(spark: SparkSession, location: str, fraction: float = 0.05, seed: int | None = None) -> DataFrame:
-    return approximate.sampled_risk_level(read_alerts(spark, location), fraction, seed)
+    return approximate.sampled_risk_level(alerts_of(spark, location), fraction, seed)
 
 
 def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
-    return campaigns.attacker_client_campaigns(read_alerts(spark, location))
+    return campaigns.attacker_client_campaigns(alerts_of(spark, location))
 
 
 def late_arrival_monitor(spark: SparkSession, location: str, late_after_hours: float = 1.0) -> DataFrame:
-    return arrival.late_arrival_monitor(read_alerts(spark, location), late_after_hours)
+    return arrival.late_arrival_monitor(alerts_of(spark, location), late_after_hours)
 
 
 def risk_level_by_family_and_day(spark: SparkSession, location: str) -> DataFrame:
-    return breakdowns.risk_level_by_family_and_day(read_alerts(spark, location))
+    return breakdowns.risk_level_by_family_and_day(alerts_of(spark, location))
 
 
 def campaign_summary(spark: SparkSession, location: str) -> DataFrame:
-    return campaigns.campaign_summary(read_alerts(spark, location))
+    return campaigns.campaign_summary(alerts_of(spark, location))

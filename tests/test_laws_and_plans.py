@@ -131,3 +131,26 @@ def test_unified_table_round_trip(spark, loc, scratch_dir):
     # A second run commits a new snapshot; readers switch to it whole.
     again = unify_alert_feeds(spark, loc, table)
     assert again.count() == written.count()
+
+
+def test_jobs_read_a_committed_unified_table(spark, loc, scratch_dir):
+    import shutil
+
+    folder = f"{scratch_dir}/with_table"
+    shutil.copytree(loc, folder)
+    before = {
+        "kpis": rows_of(jobs.kpis(spark, folder, AS_OF)),
+        "attacks_last_24h": rows_of(jobs.attacks_last_24h(spark, folder, AS_OF)),
+        "attacks_calendar_week": rows_of(jobs.attacks_calendar_week(spark, folder, AS_OF)),
+        "attacks_by_country": rows_of(jobs.attacks_by_country(spark, folder)),
+    }
+    unify_alert_feeds(spark, folder, f"{folder}/{jobs.UNIFIED_TABLE}")
+    recent = jobs.attacks_last_24h(spark, folder, AS_OF)
+    assert "PartitionFilters: [isnotnull(fecha" in _plan(recent)
+    after = {
+        "kpis": rows_of(jobs.kpis(spark, folder, AS_OF)),
+        "attacks_last_24h": rows_of(recent),
+        "attacks_calendar_week": rows_of(jobs.attacks_calendar_week(spark, folder, AS_OF)),
+        "attacks_by_country": rows_of(jobs.attacks_by_country(spark, folder)),
+    }
+    assert after == before
