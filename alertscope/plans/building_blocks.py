@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from alertscope.functions import date_label, hour_label, hour_of_day, risk_score, risk_upper
 from alertscope.operators import (

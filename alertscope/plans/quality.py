@@ -16,7 +16,7 @@ from alertscope.operators import broadcast_if_small, count_by, with_known_ip
 from alertscope.schema import FAMILIES, RAW_ALERT_COLUMNS
 from alertscope.sources.feeds import ALERTS_CTE_SQL, RISK_SCORE_SQL
 
-RAW_ROW = [c for c in RAW_ALERT_COLUMNS]
+RAW_ROW = list(RAW_ALERT_COLUMNS)
 
 
 def row_groups(raw: DataFrame) -> DataFrame:
