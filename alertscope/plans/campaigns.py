@@ -42,7 +42,7 @@ def campaign_summary(alerts: DataFrame) -> DataFrame:
         .groupBy("ip")
         .agg(
             F.count(F.lit(1)).alias("alerts"),
-            F.collect_set("familia").alias("families"),
+            F.array_sort(F.collect_set("familia")).alias("families"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
@@ -52,7 +52,8 @@ def campaign_summary(alerts: DataFrame) -> DataFrame:
         .groupBy("campaign", "campaign_ips", "campaign_clients")
         .agg(
             F.sum("alerts").cast("bigint").alias("alerts"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("families")))).alias("families"),
+            # Distinct sorted family lists: at most 31 per campaign, however many addresses it has.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("families")))).alias("families"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
