@@ -32,7 +32,7 @@ from alertscope.plans import (
 from alertscope.operators import select_families
 from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
-from alertscope.sources.tables import latest_snapshot, new_run_dir
+from alertscope.sources.tables import latest_snapshot, new_run_dir, read_snapshot, write_snapshot
 
 
 UNIFIED_TABLE = "unified_alerts"
@@ -261,12 +261,18 @@ def future_dated_alerts(spark: SparkSession, location: str, as_of=None) -> DataF
 # Data quality -------------------------------------------------------------------
 
 def feed_quality_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Per-feed defect counts; with `output`, also written there as Parquet (e.g. next to the unified table)."""
+    """Per-feed defect counts, written as a committed snapshot table and returned as read back.
+
+    Without `output`, the report goes next to the data folder's unified table
+    (`<location>/feed_quality_report`) when there is one, else to a fresh
+    folder under the shared work folder.
+    """
     report = quality.feed_quality_report(read_raw_feeds(spark, location), read_attack_types(spark, location))
-    if output is not None:
-        report.write.mode("errorifexists").parquet(output)
-        return spark.read.parquet(output).orderBy("familia")
-    return report
+    if output is None:
+        has_table = latest_snapshot(spark, f"{location.rstrip('/')}/{UNIFIED_TABLE}") is not None
+        output = f"{location.rstrip('/')}/feed_quality_report" if has_table else new_run_dir(spark, "feed_quality_report")
+    write_snapshot(report.coalesce(1), output)
+    return read_snapshot(spark, output).orderBy("familia")
 
 
 def repeated_alert_rows(spark: SparkSession, location: str) -> DataFrame:
