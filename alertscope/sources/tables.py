@@ -89,6 +89,12 @@ def write_snapshot(
     return path
 
 
+def remove_own_snapshot(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot folder that the caller itself wrote earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest committed snapshot of `table`, or None."""
     root = f"{table.rstrip('/')}/{SNAPSHOTS}"

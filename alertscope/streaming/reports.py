@@ -22,7 +22,7 @@ from alertscope.functions import hour_of_day, hour_start, risk_label, risk_score
 from alertscope.operators import top_k
 from alertscope.schema import FAMILIES, GEO_FAMILIES
 from alertscope.sources.feeds import read_attack_types
-from alertscope.sources.tables import read_snapshot, write_snapshot
+from alertscope.sources.tables import read_snapshot, remove_own_snapshot, write_snapshot
 from alertscope.streaming.ingest import alert_stream
 
 
@@ -117,22 +117,30 @@ def start_streaming_report(
     available_now: bool = False,
     processing_time: str = "1 minute",
     type_location: str | None = None,
+    keep_snapshots: int = 3,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start keeping `report` current in the snapshot table `table`.
 
     `location` holds the feed folders (and the type table unless
     `type_location` names another folder). `as_of` fixes the rolling cutoff of
     the KPIs; when omitted the query's start time is used for its whole life,
-    so one state never mixes cutoffs.
+    so one state never mixes cutoffs. Of the snapshots this run publishes,
+    only the newest `keep_snapshots` are kept (readers may still be reading
+    the previous ones); snapshots of earlier runs are left alone.
     """
     families, aggregate, finish = STREAMING_REPORTS[report]
     if as_of is None:
         as_of = dt.datetime.now().replace(microsecond=0)
     dims = type_location or location
-    running = aggregate(alert_stream(spark, location, families), as_of)
+    running = aggregate(alert_stream(spark, location, families, max_files_per_trigger), as_of)
+
+    published: list[str] = []
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        write_snapshot(finish(state, state.sparkSession, dims), table)
+        published.append(write_snapshot(finish(state, state.sparkSession, dims), table))
+        while len(published) > max(1, keep_snapshots):
+            remove_own_snapshot(state.sparkSession, published.pop(0))
 
     writer = (
         running.writeStream.outputMode("complete")

@@ -124,3 +124,21 @@ def test_streaming_ingest_and_reports_survive_restarts(spark, tmp_path):
     assert_same_rows(rows_of(read_ingested_alerts(spark, str(tmp_path / "t"))), rows_of(read_alerts(spark, src)))
     assert rows_of(read_streaming_report(spark, str(tmp_path / "k"))) == rows_of(jobs.kpis(spark, src, AS_OF))
     assert_same_rows(rows_of(read_streaming_report(spark, str(tmp_path / "ip"))), rows_of(jobs.top_ips(spark, src)))
+
+
+def test_streaming_report_keeps_only_recent_own_snapshots(spark, tmp_path):
+    src = data_dir("sf0.001")
+    landing = str(tmp_path / "landing")
+    for i in range(4):
+        _land(src, landing, i, 4)
+    q = start_streaming_report(
+        spark, "attacks_by_day", landing, str(tmp_path / "r"), str(tmp_path / "c"), available_now=True,
+        keep_snapshots=2, max_files_per_trigger=1,
+    )
+    q.awaitTermination()
+    snapshots = os.listdir(str(tmp_path / "r" / "snapshots"))
+    assert len(snapshots) == 2
+    assert q.lastProgress is not None and q.lastProgress["batchId"] >= 3
+    got = rows_of(read_streaming_report(spark, str(tmp_path / "r")))
+    want = rows_of(read_alerts(spark, src).groupBy("fecha").count())
+    assert_same_rows(got, want)
