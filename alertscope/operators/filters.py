@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.functions.instants import calendar_cutoff, rolling_cutoff
+from alertscope.functions.instants import as_of_literal, calendar_cutoff, rolling_cutoff
 
 
 def within_last(
@@ -27,8 +27,6 @@ def within_last(
     cutoff = rolling_cutoff(as_of, window)
     cond = (F.col("ts") >= cutoff) & (F.col("fecha") >= F.date_sub(cutoff.cast("date"), 1))
     if upper_bound:
-        from alertscope.functions.instants import as_of_literal
-
         cond = cond & (F.col("ts") < as_of_literal(as_of))
     return alerts.where(cond)
 
