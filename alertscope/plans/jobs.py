@@ -267,7 +267,9 @@ def feed_quality_report(spark: SparkSession, location: str, output: str | None =
     (`<location>/feed_quality_report`) when there is one, else to a fresh
     folder under the shared work folder.
     """
-    report = quality.feed_quality_report(read_raw_feeds(spark, location), read_attack_types(spark, location))
+    report = quality.feed_quality_report(
+        read_raw_feeds(spark, location, stored_country=True), read_attack_types(spark, location)
+    )
     if output is None:
         has_table = latest_snapshot(spark, f"{location.rstrip('/')}/{UNIFIED_TABLE}") is not None
         output = f"{location.rstrip('/')}/feed_quality_report" if has_table else new_run_dir(spark, "feed_quality_report")
@@ -276,11 +278,11 @@ def feed_quality_report(spark: SparkSession, location: str, output: str | None =
 
 
 def repeated_alert_rows(spark: SparkSession, location: str) -> DataFrame:
-    return quality.repeated_alert_rows(read_raw_feeds(spark, location))
+    return quality.repeated_alert_rows(read_raw_feeds(spark, location, stored_country=True))
 
 
 def conflicting_alert_ids(spark: SparkSession, location: str) -> DataFrame:
-    return quality.conflicting_alert_ids(read_raw_feeds(spark, location))
+    return quality.conflicting_alert_ids(read_raw_feeds(spark, location, stored_country=True))
 
 
 def orphan_type_alerts(spark: SparkSession, location: str) -> DataFrame:

@@ -22,6 +22,9 @@ RAW_ROW = list(RAW_ALERT_COLUMNS)
 def row_groups(raw: DataFrame) -> DataFrame:
     """Distinct raw rows (NULLs equal to NULLs) with their number of copies.
 
+    `raw` carries every stored column of the feeds (read with
+    `stored_country=True`, so phishing's own country column takes part).
+
     This is the one shuffle of whole rows the checks need; partial
     aggregation merges repeats inside each task before it.
     """
@@ -35,7 +38,9 @@ def _type_ids(types: DataFrame) -> DataFrame:
 def feed_quality_report(raw: DataFrame, types: DataFrame) -> DataFrame:
     """Per family (all five): rows and the count of each defect kind.
 
-    Every figure is a copy-weighted sum over the distinct raw rows, so one
+    `raw` holds the stored feed columns (`read_raw_feeds(..., stored_country=True)`);
+    phishing reports no country to the dashboard, so all its rows count as
+    NULL country. Every figure is a copy-weighted sum over the distinct raw rows, so one
     pass yields both the defect counts and the repeated-row count.
     """
     groups = row_groups(raw)
@@ -57,7 +62,7 @@ def feed_quality_report(raw: DataFrame, types: DataFrame) -> DataFrame:
         weighted(risk_score("riesgo").isNull()).alias("unscored"),
         weighted(F.col("ip").isNull()).alias("null_ip"),
         weighted(F.col("ip") == "").alias("empty_ip"),
-        weighted(F.col("country").isNull()).alias("null_country"),
+        weighted(F.col("country").isNull() | (F.col("familia") == "phishing")).alias("null_country"),
         (F.sum(c) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
     families = raw.sparkSession.createDataFrame([(f,) for f in FAMILIES], "familia string")
@@ -141,7 +146,8 @@ def multi_family_ips(alerts: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statement of the raw feeds stacked with one merged country column.
+# DuckDB statement of the raw feeds stacked with one merged country column
+# (the dashboard's country: NULL for phishing).
 RAW_FEEDS_CTE_SQL = """
 WITH raw AS (
     SELECT 'phishing' AS familia, id, id_tipo, fecha, hora, riesgo, id_cliente, ip,
@@ -155,9 +161,15 @@ WITH raw AS (
 )
 """
 
+# The same with every feed's stored country column (phishing's codigo_pais too).
+STORED_FEEDS_CTE_SQL = RAW_FEEDS_CTE_SQL.replace(
+    "CAST(NULL AS VARCHAR) AS country, detalle FROM alertas_phishing",
+    "codigo_pais AS country, detalle FROM alertas_phishing",
+)
+
 _ALL_RAW = "familia, id, id_tipo, fecha, hora, riesgo, id_cliente, ip, country, detalle"
 
-FEED_QUALITY_REPORT_SQL = RAW_FEEDS_CTE_SQL + """
+FEED_QUALITY_REPORT_SQL = STORED_FEEDS_CTE_SQL + """
 , stats AS (
     SELECT familia, count(*) AS rows,
         count(*) FILTER (WHERE id IS NULL) AS null_id,
@@ -169,7 +181,7 @@ FEED_QUALITY_REPORT_SQL = RAW_FEEDS_CTE_SQL + """
         count(*) FILTER (WHERE (""" + RISK_SCORE_SQL + """) IS NULL) AS unscored,
         count(*) FILTER (WHERE ip IS NULL) AS null_ip,
         count(*) FILTER (WHERE ip = '') AS empty_ip,
-        count(*) FILTER (WHERE country IS NULL) AS null_country
+        count(*) FILTER (WHERE country IS NULL OR familia = 'phishing') AS null_country
     FROM raw GROUP BY familia
 ), distinct_rows AS (
     SELECT familia, count(*) AS n FROM (SELECT DISTINCT """ + _ALL_RAW + """ FROM raw) GROUP BY familia
@@ -177,12 +189,12 @@ FEED_QUALITY_REPORT_SQL = RAW_FEEDS_CTE_SQL + """
 SELECT s.*, s.rows - d.n AS repeated_rows FROM stats s JOIN distinct_rows d USING (familia) ORDER BY familia
 """
 
-REPEATED_ALERT_ROWS_SQL = RAW_FEEDS_CTE_SQL + """
+REPEATED_ALERT_ROWS_SQL = STORED_FEEDS_CTE_SQL + """
 SELECT """ + _ALL_RAW + """, count(*) AS copies FROM raw
 GROUP BY ALL HAVING count(*) >= 2 ORDER BY familia, id
 """
 
-CONFLICTING_ALERT_IDS_SQL = RAW_FEEDS_CTE_SQL + """
+CONFLICTING_ALERT_IDS_SQL = STORED_FEEDS_CTE_SQL + """
 SELECT familia, id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions FROM (
     SELECT """ + _ALL_RAW + """, count(*) AS copies FROM raw WHERE id IS NOT NULL GROUP BY ALL
 ) GROUP BY familia, id HAVING count(*) > 1 ORDER BY familia, id

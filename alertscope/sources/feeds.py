@@ -71,12 +71,22 @@ def conform_feed(raw: DataFrame, family: str) -> DataFrame:
     )
 
 
-def conform_raw_feed(raw: DataFrame, family: str) -> DataFrame:
-    """Project one raw feed onto the raw landing layout (hora kept as text)."""
+def _stored_country(family: str):
+    return F.col("pais" if family == "login_sospechoso" else "codigo_pais")
+
+
+def conform_raw_feed(raw: DataFrame, family: str, stored_country: bool = False) -> DataFrame:
+    """Project one raw feed onto the raw landing layout (hora kept as text).
+
+    `country` is the dashboard's country (NULL for phishing) unless
+    `stored_country` asks for the feed's own country column as stored, which
+    phishing also has; row-equality checks need the latter.
+    """
+    country = _stored_country(family) if stored_country else _country(raw, family)
     return raw.select(
         F.lit(family).alias("familia"),
         "id", "id_tipo", "fecha", "hora", "riesgo", "id_cliente", "ip",
-        _country(raw, family).alias("country"),
+        country.alias("country"),
         "detalle",
     ).select(*RAW_ALERT_COLUMNS)
 
@@ -95,10 +105,14 @@ def read_alerts(
 
 
 def read_raw_feeds(
-    spark: SparkSession, location: str, families: Iterable[str] = FAMILIES
+    spark: SparkSession, location: str, families: Iterable[str] = FAMILIES, stored_country: bool = False
 ) -> DataFrame:
-    """All raw feed columns stacked, with `familia` and one merged `country` column."""
-    return union_alerts(conform_raw_feed(read_raw_feed(spark, location, f), f) for f in families)
+    """All raw feed columns stacked, with `familia` and one merged `country` column.
+
+    With `stored_country`, phishing rows keep their stored `codigo_pais`
+    instead of the dashboard's NULL country.
+    """
+    return union_alerts(conform_raw_feed(read_raw_feed(spark, location, f), f, stored_country) for f in families)
 
 
 # DuckDB statement of the unified alerts over the raw feed tables (registered
