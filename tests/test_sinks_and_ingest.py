@@ -68,7 +68,7 @@ def test_sliced_jdbc_read_keeps_null_ids(spark, tmp_path):
     loc = write_feeds(spark, str(tmp_path / "feeds"), rows)
     url = _derby_with(spark, loc)
     df = read_jdbc(spark, url, "alertas_ddos", DERBY, "id", num_partitions=6)
-    assert df.rdd.getNumPartitions() == 6
+    assert df.rdd.getNumPartitions() == 6 + 2  # id ranges, NULL ids by date, NULL ids without a date
     assert df.count() == 42
     assert df.where(F.col("id").isNull()).count() == 3
     landed = ingest_feed_database(spark, url, DERBY, str(tmp_path / "landed"), num_partitions=4)
@@ -76,6 +76,20 @@ def test_sliced_jdbc_read_keeps_null_ids(spark, tmp_path):
     assert rows_of(jobs.attack_types(spark, str(tmp_path / "landed")).orderBy("id_tipo"))[0] == (1, "Phishing")
 
 
+def test_many_null_ids_are_split_across_slices(spark, tmp_path):
+    # Made-up feed where two thirds of the rows lack an id, spread over ten days and a NULL date.
+    rows = [("dos", i, 3, dt.date(2024, 3, 1), "01:00:00", "bajo", 1, "x", "ES") for i in range(1, 31)]
+    rows += [("dos", None, 3, dt.date(2024, 3, 1 + i % 10), "01:00:00", "bajo", 1, "x", "ES") for i in range(60)]
+    rows += [("dos", None, 3, None, "01:00:00", "bajo", 1, "x", "ES")] * 5
+    loc = write_feeds(spark, str(tmp_path / "feeds"), rows)
+    url = _derby_with(spark, loc)
+    df = read_jdbc(spark, url, "alertas_dos", DERBY, "id", num_partitions=4, null_partitions=5)
+    sizes = df.rdd.glom().map(len).collect()
+    assert sum(sizes) == 95
+    assert max(sizes) <= 15
+    assert df.where(F.col("id").isNull()).count() == 65
+
+
 def _land(sf_dir, landing, index, slices):
     for table in FEED_TABLES.values():
         data = pq.read_table(os.path.join(sf_dir, f"{table}.parquet"))
