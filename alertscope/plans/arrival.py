@@ -24,14 +24,19 @@ HOUR_MICROS = 3_600_000_000.0
 
 
 def arrival_lateness(alerts: DataFrame, block_size: int = 1_000, blocks_per_group: int = 1_000) -> DataFrame:
-    """Timed alerts (non-NULL id and instant) with `lateness_h`, hours behind the high-water mark."""
-    timed = alerts.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).select(
-        "familia",
-        "fecha",
-        "id",
-        "ts",
-        F.floor(F.col("id") / block_size).alias("block"),
-    ).withColumn("grp", F.floor(F.col("block") / blocks_per_group))
+    """Distinct timed alerts (non-NULL id and instant) with their `copies` and `lateness_h`.
+
+    Exact copies share an id and an instant, hence a lateness; they are
+    collapsed map-side first, so a re-delivery storm of one row never lands
+    in one window partition.
+    """
+    timed = (
+        alerts.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("familia", "fecha", "id", "ts")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("block", F.floor(F.col("id") / block_size))
+        .withColumn("grp", F.floor(F.col("block") / blocks_per_group))
+    )
     before = Window.unboundedPreceding, -1
 
     in_block = Window.partitionBy("familia", "block").orderBy("id").rowsBetween(*before)
@@ -56,6 +61,7 @@ def arrival_lateness(alerts: DataFrame, block_size: int = 1_000, blocks_per_grou
         "id",
         "ts",
         F.coalesce(F.greatest(behind, F.lit(0)) / HOUR_MICROS, F.lit(0.0)).alias("lateness_h"),
+        "copies",
     )
 
 
@@ -72,10 +78,13 @@ def late_arrival_monitor(
     """
     measured = arrival_lateness(alerts, block_size, blocks_per_group)
     late = F.col("lateness_h") > late_after_hours
-    q = F.percentile_approx(F.when(late, F.col("lateness_h")), [0.5, 0.95, 0.99], 10_000)
+    # Exact weighted quantiles over lateness rounded to the minute: at most
+    # one value per minute of delay per group, whatever the volume.
+    minutes = F.when(late, F.round(F.col("lateness_h") * 60))
+    q = F.percentile(minutes, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), F.col("copies"))
     per_day = measured.groupBy("familia", "fecha").agg(
-        F.count(F.lit(1)).alias("timed_alerts"),
-        F.count_if(late).alias("late_alerts"),
+        F.sum("copies").alias("timed_alerts"),
+        F.sum(F.when(late, F.col("copies"))).alias("late_alerts"),
         q.alias("q"),
         F.max(F.when(late, F.col("lateness_h"))).alias("max_lateness_h"),
     )
@@ -89,9 +98,9 @@ def late_arrival_monitor(
             F.coalesce("timed_alerts", F.lit(0)).cast("bigint").alias("timed_alerts"),
             F.coalesce("late_alerts", F.lit(0)).cast("bigint").alias("late_alerts"),
             (F.coalesce("late_alerts", F.lit(0)) / F.col("alerts")).alias("late_share"),
-            F.col("q")[0].alias("p50_lateness_h"),
-            F.col("q")[1].alias("p95_lateness_h"),
-            F.col("q")[2].alias("p99_lateness_h"),
+            (F.col("q")[0] / 60).alias("p50_lateness_h"),
+            (F.col("q")[1] / 60).alias("p95_lateness_h"),
+            (F.col("q")[2] / 60).alias("p99_lateness_h"),
             "max_lateness_h",
         )
         .orderBy("familia", F.asc_nulls_last("fecha"))
