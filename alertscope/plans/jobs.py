@@ -32,18 +32,27 @@ from alertscope.plans import (
 from alertscope.operators import select_families
 from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
-from alertscope.sources.tables import latest_snapshot, new_run_dir, read_snapshot, write_snapshot
+from alertscope.sources.tables import latest_snapshot, new_run_dir, path_exists, read_snapshot, write_snapshot
+from alertscope.streaming.ingest import read_ingested_alerts
 
 
 UNIFIED_TABLE = "unified_alerts"
 
 
 def alerts_of(spark: SparkSession, location: str, families=FAMILIES) -> DataFrame:
-    """The unified alerts of a data folder: its unified table if committed, else the conformed raw feeds."""
+    """The unified alerts of a data folder.
+
+    That is its unified table when one is committed there (a snapshot table
+    written by `unify_alert_feeds`, or the table the streaming or incremental
+    ingest maintains), else the conformed raw feeds.
+    """
     table = f"{location.rstrip('/')}/{UNIFIED_TABLE}"
-    if latest_snapshot(spark, table) is None:
+    if latest_snapshot(spark, table) is not None:
+        alerts = unified.read_unified_alerts(spark, table)
+    elif path_exists(spark, f"{table}/_spark_metadata"):
+        alerts = read_ingested_alerts(spark, table)
+    else:
         return read_alerts(spark, location, families)
-    alerts = unified.read_unified_alerts(spark, table)
     return alerts if tuple(families) == tuple(FAMILIES) else select_families(alerts, families)
 
 

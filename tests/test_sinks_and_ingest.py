@@ -156,3 +156,14 @@ def test_streaming_report_keeps_only_recent_own_snapshots(spark, tmp_path):
     got = rows_of(read_streaming_report(spark, str(tmp_path / "r")))
     want = rows_of(read_alerts(spark, src).groupBy("fecha").count())
     assert_same_rows(got, want)
+
+
+def test_jobs_read_a_table_kept_by_the_incremental_load(spark, tmp_path):
+    src = data_dir("sf0.001")
+    folder = str(tmp_path / "folder")
+    _land(src, folder, 0, 1)
+    expected = rows_of(jobs.kpis(spark, folder, AS_OF))
+    incremental_alert_load(spark, folder, f"{folder}/{jobs.UNIFIED_TABLE}", str(tmp_path / "ckpt"))
+    plan = jobs.kpis(spark, folder, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<ts:timestamp_ntz" in plan  # the stored instant, not the raw hora text
+    assert rows_of(jobs.kpis(spark, folder, AS_OF)) == expected
