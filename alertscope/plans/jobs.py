@@ -112,6 +112,7 @@ def conformed_feed(spark: SparkSession, location: str, familia: str = "phishing"
 
 
 def attack_types(spark: SparkSession, location: str) -> DataFrame:
+    """The attack-type dimension as stored (shared descriptions and a NULL description included)."""
     return read_attack_types(spark, location)
 
 
@@ -158,6 +159,7 @@ def kpis_basic(spark: SparkSession, location: str, as_of=None, families=TWO_FEED
 
 
 def kpis_basic_by_date(spark: SparkSession, location: str, as_of=None, families=TWO_FEED_FAMILIES) -> DataFrame:
+    """Two-feed total and recent alerts, where "recent" compares only the alert date's midnight."""
     return two_feed.kpis_basic(alerts_of(spark, location, families), as_of, families, "fecha")
 
 
