@@ -27,17 +27,18 @@ def bipartite_components(
 ) -> tuple[DataFrame, DataFrame]:
     """(left labels, right labels): each node with `label`, the smallest right key in its component.
 
-    `edges` holds distinct non-NULL (left, right) pairs. Label tables are
-    broadcast only while they are proven small; beyond that they are shuffle
-    joined, with adaptive execution splitting the partitions of hot nodes.
+    `edges` holds distinct non-NULL (left, right) pairs. The checkpointed
+    right-node labels are broadcast only while a count proves them small;
+    other joins are left to adaptive execution, which broadcasts a side whose
+    materialized size is small and splits the skewed partitions of hot nodes.
     """
     edges = _reliable_checkpoint(edges.select(left, right).distinct())
     labels = _reliable_checkpoint(edges.select(right).distinct().withColumn("label", F.col(right)))
     for _ in range(max_rounds):
         lab = broadcast_if_small(labels, max_broadcast_rows)
         left_labels = edges.join(lab, right).groupBy(left).agg(F.min("label").alias("label"))
-        lleft = broadcast_if_small(left_labels, max_broadcast_rows)
-        pushed = edges.join(lleft, left).groupBy(right).agg(F.min("label").alias("label"))
+        # Not yet materialized: adaptive execution picks the join from its real size.
+        pushed = edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
         # Jump: a node adopts its label's label when that is smaller.
         hop = pushed.select(F.col(right).alias("label"), F.col("label").alias("hop"))
         jumped = (

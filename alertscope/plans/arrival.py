@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertscope.functions import micros_between
-from alertscope.operators.joins import broadcast_if_small
 
 HOUR_MICROS = 3_600_000_000.0
 
@@ -50,9 +49,9 @@ def arrival_lateness(alerts: DataFrame, block_size: int = 1_000, blocks_per_grou
     in_feed = Window.partitionBy("familia").orderBy("grp").rowsBetween(*before)
     group_marks = groups.select("familia", "grp", F.max("grp_max").over(in_feed).alias("mark_grp"))
 
-    marked = rows.join(block_marks, ["familia", "block"], "left").join(
-        broadcast_if_small(group_marks), ["familia", "grp"], "left"
-    )
+    # `group_marks` has one row per million ids; adaptive execution sees its
+    # materialized size and broadcasts it, without an extra pass to count it.
+    marked = rows.join(block_marks, ["familia", "block"], "left").join(group_marks, ["familia", "grp"], "left")
     mark = F.greatest("mark_row", "mark_block", "mark_grp")
     behind = micros_between(F.col("ts"), mark)
     return marked.select(
