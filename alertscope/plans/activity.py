@@ -129,7 +129,11 @@ def peak_hour_by_day(alerts: DataFrame) -> DataFrame:
 
 
 def client_attack_summary(alerts: DataFrame) -> DataFrame:
-    """One profile per customer: alerts, families, first and last instant, worst score, distinct addresses."""
+    """One profile per customer: alerts, families, first and last instant, worst score, distinct addresses.
+
+    One row per customer, unordered: the output grows with the data, so no
+    global sort is spent on it.
+    """
     return (
         alerts.where(F.col("id_cliente").isNotNull())
         .groupBy("id_cliente")
@@ -141,12 +145,11 @@ def client_attack_summary(alerts: DataFrame) -> DataFrame:
             F.max(risk_score("riesgo")).alias("max_score"),
             F.count_distinct("ip").alias("distinct_ips"),
         )
-        .orderBy("id_cliente")
     )
 
 
 def ip_profile(alerts: DataFrame) -> DataFrame:
-    """One profile per source address: alerts, families, distinct customers and active period."""
+    """One profile per source address: alerts, families, distinct customers and active period (unordered)."""
     return (
         with_known_ip(alerts)
         .groupBy("ip")
@@ -157,7 +160,6 @@ def ip_profile(alerts: DataFrame) -> DataFrame:
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
-        .orderBy("ip")
     )
 
 

@@ -14,7 +14,7 @@ from alertscope.operators.graph import bipartite_components
 
 
 def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
-    """Per linked address: its campaign and the campaign's numbers of addresses and customers."""
+    """Per linked address (unordered): its campaign and the campaign's numbers of addresses and customers."""
     edges = alerts.where(
         F.col("ip").isNotNull() & (F.col("ip") != "") & F.col("id_cliente").isNotNull()
     ).select("ip", "id_cliente")
@@ -25,7 +25,6 @@ def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
         ip_labels.join(ips_per, "label")
         .join(clients_per, "label")
         .select("ip", F.col("label").alias("campaign"), "campaign_ips", "campaign_clients")
-        .orderBy("campaign", "ip")
     )
 
 

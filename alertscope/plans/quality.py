@@ -75,18 +75,17 @@ def feed_quality_report(raw: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def repeated_alert_rows(raw: DataFrame) -> DataFrame:
-    """Groups of two or more identical rows within a feed, with their number of copies."""
-    return row_groups(raw).where(F.col("copies") >= 2).orderBy("familia", "id")
+    """Groups of two or more identical rows within a feed, with their number of copies (unordered)."""
+    return row_groups(raw).where(F.col("copies") >= 2)
 
 
 def conflicting_alert_ids(raw: DataFrame) -> DataFrame:
-    """Non-NULL ids used by differing rows within one feed: rows and distinct versions."""
+    """Non-NULL ids used by differing rows within one feed: rows and distinct versions (unordered)."""
     versions = row_groups(raw.where(F.col("id").isNotNull()))
     return (
         versions.groupBy("familia", "id")
         .agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") > 1)
-        .orderBy("familia", "id")
     )
 
 
@@ -136,13 +135,12 @@ def unscored_risk_labels(alerts: DataFrame) -> DataFrame:
 
 
 def multi_family_ips(alerts: DataFrame) -> DataFrame:
-    """Addresses seen in two or more families, with those families and their total alerts."""
+    """Addresses seen in two or more families, with those families and their total alerts (unordered)."""
     return (
         with_known_ip(alerts)
         .groupBy("ip")
         .agg(F.array_sort(F.collect_set("familia")).alias("families"), F.count(F.lit(1)).alias("alerts"))
         .where(F.size("families") >= 2)
-        .orderBy(F.desc("alerts"), "ip")
     )
 
 
