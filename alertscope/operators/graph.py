@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertscope.operators.joins import broadcast_if_small
+from alertscope.sources.tables import shared_work_dir
 
 
 def _reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ def bipartite_components(
     other joins are left to adaptive execution, which broadcasts a side whose
     materialized size is small and splits the skewed partitions of hot nodes.
     """
+    shared_work_dir(edges.sparkSession)  # reliable checkpoints need the shared folder
     edges = _reliable_checkpoint(edges.select(left, right).distinct())
     labels = _reliable_checkpoint(edges.select(right).distinct().withColumn("label", F.col(right)))
     for _ in range(max_rounds):
