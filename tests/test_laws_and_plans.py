@@ -109,6 +109,15 @@ def test_row_level_type_join_is_broadcast(spark, loc):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_type_counts_meet_the_dimension_in_a_broadcast_join(spark, loc):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.attacks_by_type(spark, loc))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_unused_feeds_are_not_scanned(spark, loc):
     plan = _plan(jobs.kpis_basic(spark, loc, AS_OF))
     assert plan.count("FileScan parquet") == 2
@@ -121,6 +130,9 @@ def test_rolling_reports_prune_date_partitions(spark, loc, scratch_dir):
     recent = dashboard.attacks_last_24h(read_unified_alerts(spark, table), AS_OF)
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(fecha" in plan
+    week = dashboard.attacks_last_7_days(read_unified_alerts(spark, table), AS_OF)
+    assert "PartitionFilters: [isnotnull(fecha" in _plan(week)
+    assert_same_rows(rows_of(week), rows_of(jobs.attacks_last_7_days(spark, loc, AS_OF)), ordered=True)
     assert_same_rows(rows_of(recent), rows_of(jobs.attacks_last_24h(spark, loc, AS_OF)), ordered=True)
 
 
