@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from alertscope.__main__ import job_names, main
-from tests.conftest import AS_OF, data_dir, rows_of
 from alertscope.plans import jobs
+from alertscope.session import SCALE_SETTINGS
+from tests.conftest import AS_OF, data_dir, rows_of
 
 
 def test_cli_writes_a_job_result(spark, tmp_path):
     assert {"kpis", "attacks_by_type", "dashboard_refresh"} <= set(job_names())
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    saved = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
     try:
         out = str(tmp_path / "kpis")
         main(["kpis", data_dir("sf0.001"), "--as-of", AS_OF, "--output", out, "--format", "json"])
@@ -18,4 +19,7 @@ def test_cli_writes_a_job_result(spark, tmp_path):
         assert rows_of(written) == rows_of(jobs.kpis(spark, data_dir("sf0.001"), AS_OF))
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
