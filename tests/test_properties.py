@@ -9,7 +9,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from alertscope.plans import dashboard, refresh
+from alertscope.plans import dashboard, refresh, two_feed
 from alertscope.schema import FAMILIES, raw_feed_schema
 from alertscope.sources import read_alerts, read_attack_types
 from alertscope.sources.feeds import conform_feed, union_alerts
@@ -64,7 +64,20 @@ def _expected(data):
     ip_counts = collections.Counter(r[6] for r in data if r[6] is not None)
     top = sorted(ip_counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
     geo = collections.Counter(r[7] for r in data if r[0] != "phishing" and r[7] is not None)
+    week_cut = AS_OF_DT - dt.timedelta(days=7)
+    week = collections.Counter(
+        r[2].isoformat() for r in data if (t := _instant(r[2], r[3])) is not None and t >= week_cut
+    )
+    two = [r for r in data if r[0] in ("phishing", "login_sospechoso")]
+    cal_cut = AS_OF_DT.date() - dt.timedelta(days=7)
+    calendar = collections.Counter(r[2].isoformat() for r in two if r[2] is not None and r[2] >= cal_cut)
+    ts_hours = collections.Counter(t.hour for r in two if (t := _instant(r[2], r[3])) is not None)
+    two_recent = sum(1 for r in two if (t := _instant(r[2], r[3])) is not None and t >= cutoff)
     return {
+        "week": sorted(week.items()),
+        "calendar": sorted(calendar.items()),
+        "ts_hours": sorted(ts_hours.items()),
+        "kpis_basic": [(len(two), two_recent)],
         "hours": sorted(hours.items()),
         "last24": sorted(last24.items()),
         "kpis": [(len(data), len(recent), level, len(clients))],
@@ -83,6 +96,10 @@ def test_reports_match_plain_python(spark, data):
     assert rows_of(dashboard.kpis(alerts, AS_OF)) == want["kpis"]
     assert rows_of(dashboard.top_ips(alerts)) == want["top"]
     assert rows_of(dashboard.attacks_by_country(alerts)) == want["geo"]
+    assert rows_of(dashboard.attacks_last_7_days(alerts, AS_OF)) == want["week"]
+    assert rows_of(two_feed.attacks_calendar_week(alerts, AS_OF)) == want["calendar"]
+    assert rows_of(two_feed.attacks_by_timestamp_hour(alerts)) == want["ts_hours"]
+    assert rows_of(two_feed.kpis_basic(alerts, AS_OF)) == want["kpis_basic"]
 
 
 def test_one_scan_refresh_equals_the_single_reports(spark, tmp_path):
