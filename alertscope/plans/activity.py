@@ -337,3 +337,53 @@ FROM (
 FUTURE_DATED_ALERTS_SQL = ALERTS_CTE_SQL + """
 SELECT familia, fecha, count(*) AS alerts FROM alerts WHERE ts > TIMESTAMP '{as_of}' GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+
+def hot_source_share(alerts: DataFrame) -> DataFrame:
+    """Per family and date: alerts, the busiest source address and its share of them.
+
+    Floods from a single source show up as a share near 1. Ties go to the
+    smallest address; alerts without an address count in `alerts` only, and a
+    date whose alerts all lack an address has NULL `top_ip`. Counts per
+    (family, date, address) are aggregated partially (a hot address collapses
+    map-side) and the busiest address is picked with `min_by`, an aggregate,
+    so no task ever holds all of one day's addresses.
+    """
+    per_ip = count_by(with_known_ip(alerts), "familia", "fecha", "ip", name="n")
+    busiest = per_ip.groupBy("familia", "fecha").agg(
+        F.min_by("ip", F.struct((-F.col("n")).alias("neg_n"), F.col("ip"))).alias("top_ip"),
+        F.max("n").alias("top_ip_alerts"),
+    )
+    totals = count_by(alerts, "familia", "fecha", name="alerts").alias("t")
+    busiest = busiest.alias("b")
+    # Undated alerts form their own group, so the dates are matched NULL-safely.
+    same_group = (F.col("t.familia") == F.col("b.familia")) & F.col("t.fecha").eqNullSafe(F.col("b.fecha"))
+    return (
+        totals.join(busiest, same_group, "left")
+        .select(
+            F.col("t.familia").alias("familia"),
+            F.col("t.fecha").alias("fecha"),
+            "alerts",
+            "top_ip",
+            F.coalesce("top_ip_alerts", F.lit(0)).cast("bigint").alias("top_ip_alerts"),
+            (F.coalesce("top_ip_alerts", F.lit(0)) / F.col("alerts")).alias("top_share"),
+        )
+        .orderBy("familia", F.asc_nulls_last("fecha"))
+    )
+
+
+HOT_SOURCE_SHARE_SQL = ALERTS_CTE_SQL + """
+, per_ip AS (
+    SELECT familia, fecha, ip, count(*) AS n FROM alerts WHERE ip IS NOT NULL GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY familia, fecha ORDER BY n DESC, ip) AS r FROM per_ip
+), totals AS (
+    SELECT familia, fecha, count(*) AS alerts FROM alerts GROUP BY ALL
+)
+SELECT t.familia, t.fecha, t.alerts, r.ip AS top_ip, coalesce(r.n, 0) AS top_ip_alerts,
+       coalesce(r.n, 0) / t.alerts AS top_share
+FROM totals t LEFT JOIN ranked r
+  ON r.familia = t.familia AND r.fecha IS NOT DISTINCT FROM t.fecha AND r.r = 1
+ORDER BY 1, 2 NULLS LAST
+"""

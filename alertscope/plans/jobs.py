@@ -371,6 +371,10 @@ def late_arrival_monitor(spark: SparkSession, location: str, late_after_hours: f
     return arrival.late_arrival_monitor(alerts_of(spark, location), late_after_hours)
 
 
+def hot_source_share(spark: SparkSession, location: str) -> DataFrame:
+    return activity.hot_source_share(alerts_of(spark, location))
+
+
 def risk_level_by_family_and_day(spark: SparkSession, location: str) -> DataFrame:
     return breakdowns.risk_level_by_family_and_day(alerts_of(spark, location))
 
