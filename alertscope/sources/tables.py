@@ -11,7 +11,6 @@ rollback until the table's owner expires them.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +22,14 @@ COMMIT_MARKER = "_SUCCESS"
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    Jobs keep their default output and streaming checkpoints there. When the
-    setting is missing on a local session (tests, a laptop) a fresh local
-    folder is set; on a cluster a missing setting is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    Jobs keep their default output and streaming checkpoints there. A missing
+    setting is an error on every master: a machine-local folder would not
+    survive the loss of that machine, nor be seen by the other ones.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="alertscope-work-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, object store) before running this job")
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share before running this job")
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -40,7 +40,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Keep a checkpoint folder the environment configures; set a scratch one only where none is set.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
