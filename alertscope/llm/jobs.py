@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm import exact_dedup, quality, secrets
+from alertscope.llm import exact_dedup, quality, secrets, warc
 
 #: Least quality score of a document worth training on.
 GOOD = 0.7
@@ -42,3 +42,9 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("found")).alias("spans"),
     )
+
+
+def web_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Write all pages to web archives and list what the archives then hold."""
+    records = warc.archived_pages(table(spark, location, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

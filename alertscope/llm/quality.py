@@ -1,8 +1,8 @@
 """Quality scores by a vote of the nearest labelled texts.
 
-Every text becomes a vector of hashed byte trigrams over its whole length,
-weighted by inverse document frequency and projected to a few latent
-dimensions (latent semantic analysis). The vectors of a bounded sample of
+Every text becomes a vector of hashed byte trigrams over its whole length and
+of words said twice in a row, weighted by inverse document frequency and
+projected to a few latent dimensions (latent semantic analysis). The vectors of a bounded sample of
 labelled texts are broadcast. Each text is compared with all of them, a block
 of texts at a time, and its score is the mean label of the nearest ones,
 weighted by cosine similarity.
@@ -18,9 +18,10 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.llm.textbytes import Block, blocks
+from alertscope.llm.textbytes import Block, blocks, word_hashes
 
 TRIGRAMS = 1 << 11
+FEATURES = TRIGRAMS + 1
 
 
 class Voters(NamedTuple):
@@ -32,28 +33,29 @@ class Voters(NamedTuple):
     base: float
 
 
-def trigram_counts(block: Block) -> np.ndarray:
-    """Texts x TRIGRAMS: how often each hashed run of three bytes occurs in each text."""
+def feature_counts(block: Block) -> np.ndarray:
+    """Texts x FEATURES: occurrences of each hashed run of three bytes, and of words that repeat the word before them."""
     texts = len(block.bounds) - 1
     data = np.concatenate([block.data, np.zeros(2, np.uint8)]).astype(np.int64)
     code = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * 2654435761 >> 7 & (TRIGRAMS - 1)
-    code += np.repeat(np.arange(texts) * TRIGRAMS, np.diff(block.bounds))
-    return np.bincount(code, minlength=texts * TRIGRAMS).reshape(texts, TRIGRAMS).astype(np.float32)
+    code += np.repeat(np.arange(texts) * FEATURES, np.diff(block.bounds))
+    counts = np.bincount(code, minlength=texts * FEATURES).reshape(texts, FEATURES).astype(np.float32)
+    words, bounds = word_hashes(block)
+    repeats = np.zeros(len(words) + 1, np.int64)
+    repeats[2:] = np.cumsum(words[1:] == words[:-1]) if len(words) > 1 else 0
+    counts[:, TRIGRAMS] = repeats[bounds[1:]] - repeats[np.minimum(bounds[:-1] + 1, bounds[1:])]
+    return counts
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
-def _dampened(counts: np.ndarray) -> np.ndarray:
-    return _unit(np.sqrt(counts))
-
-
 def _packed_counts(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for block in blocks(texts) for row in _dampened(trigram_counts(block)).astype(np.float16)], pa.binary())
+    return pa.array([row.tobytes() for block in blocks(texts) for row in _unit(feature_counts(block)).astype(np.float16)], pa.binary())
 
 
-def fit(labelled: DataFrame, max_texts: int = 4000, dimensions: int = 48) -> Voters:
+def fit(labelled: DataFrame, max_texts: int = 4000, dimensions: int = 96) -> Voters:
     """Learn from `labelled` (doc_id, text, label 0 or 1).
 
     At most `max_texts` rows are used, those whose ids hash lowest; that bound
@@ -63,19 +65,19 @@ def fit(labelled: DataFrame, max_texts: int = 4000, dimensions: int = 48) -> Vot
     chosen = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").limit(max_texts)
     rows = chosen.select(F.arrow_udf(_packed_counts, "binary")("text").alias("counts"), F.col("label").cast("float").alias("label")).collect()
     if not rows:
-        return Voters(np.zeros((TRIGRAMS, dimensions), np.float32), np.zeros((1, dimensions), np.float32), np.array([0.5], np.float32), 0.5)
+        return Voters(np.zeros((FEATURES, dimensions), np.float32), np.zeros((1, dimensions), np.float32), np.array([0.5], np.float32), 0.5)
     counts = np.stack([np.frombuffer(row.counts, np.float16) for row in rows]).astype(np.float32)
     labels = np.array([row.label for row in rows], np.float32)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     weighted = _unit(counts * rarity)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
+    _, axes = np.linalg.eigh(weighted.T @ weighted)  # ascending eigenvalues
     projection = rarity[:, None] * axes[:, ::-1][:, :dimensions].astype(np.float32)
     return Voters(projection, _unit(counts @ projection), labels, float(labels.mean()))
 
 
 def votes(counts: np.ndarray, voters: Voters, neighbours: int) -> np.ndarray:
-    """The score of each row of trigram counts."""
-    likeness = _unit(_dampened(counts) @ voters.projection) @ voters.vectors.T
+    """The score of each row of feature counts."""
+    likeness = _unit(_unit(counts) @ voters.projection) @ voters.vectors.T
     if likeness.shape[1] > neighbours:
         nearest = np.argpartition(-likeness, neighbours, axis=1)[:, :neighbours]
         likeness, labels = np.take_along_axis(likeness, nearest, 1), voters.labels[nearest]
@@ -86,12 +88,12 @@ def votes(counts: np.ndarray, voters: Voters, neighbours: int) -> np.ndarray:
     return np.clip(((weight * labels).sum(1) + 1e-3 * voters.base) / (weight.sum(1) + 1e-3), 0, 1)
 
 
-def quality_score(text: Column | str, voters: Voters, neighbours: int = 15) -> Column:
+def quality_score(text: Column | str, voters: Voters, neighbours: int = 7) -> Column:
     """Score from 0 to 1 of each text; higher: label 1 is likelier. NULL counts as empty."""
     shared = SparkContext.getOrCreate().broadcast(voters)
 
     def score(texts: pa.Array) -> pa.Array:
-        found = [votes(trigram_counts(block), shared.value, neighbours) for block in blocks(texts)]
+        found = [votes(feature_counts(block), shared.value, neighbours) for block in blocks(texts)]
         return pa.array(np.concatenate([*found, np.zeros(0)]).astype(np.float64))
 
     return F.arrow_udf(score, "double")(text)
