@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from alertscope.llm import sifting
 from alertscope.sources.tables import new_run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One small store per partition: no space reserved ahead, and batches upload only their changes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 LOG = "text_sha256 string, doc_id bigint, file string"
 
@@ -29,8 +34,9 @@ def normalized(text: Column | str) -> Column:
 
 def fold_digests(spark: SparkSession, log: str, root: str, digest_chars: int) -> DataFrame:
     """Stream the digest log into keyed state; per digest: keep_id, keep_file, text_sha256 and group_size."""
-    session = spark.newSession()  # the state store setting stays out of the caller's session
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session = spark.newSession()  # the state store's settings stay out of the caller's session
+    for key, value in {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(key, value)
     entries = session.readStream.schema(LOG).option("maxFileAge", "36500d").parquet(log)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "text_sha256")
     state = entries.groupBy(F.left("text_sha256", F.lit(digest_chars)).alias("digest")).agg(
