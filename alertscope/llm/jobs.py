@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm import exact_dedup, quality, secrets, warc
+from alertscope.llm import contamination, exact_dedup, pieces, quality, secrets, warc
 
 #: Least quality score of a document worth training on.
 GOOD = 0.7
 
+#: The model whose pieces the training data is encoded in, within the folder of tokenizers.
+PIECES = "piece_bpe_32k.model"
+
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model of a folder of tokenizers, by default that of the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        return file.read()
+
+
 def exact_copies(spark: SparkSession, location: str) -> DataFrame:
     """Which documents repeat the text of another one."""
     return exact_dedup.find_copies(table(spark, location, "documents"))
@@ -48,3 +59,26 @@ def web_archives(spark: SparkSession, location: str) -> DataFrame:
     """Write all pages to web archives and list what the archives then hold."""
     records = warc.archived_pages(table(spark, location, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encoded_documents(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents in subword pieces and decode them again; both results as digests."""
+    model = piece_model(tokenizers)
+    codes = table(spark, location, "documents").select("doc_id", pieces.piece_ids("text", model).alias("ids"))
+    return codes.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.piece_text("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document comes from the benchmark, and from which items."""
+    automaton = contamination.index_items(table(spark, location, "benchmark"))
+    docs = table(spark, location, "documents").select("doc_id", contamination.examine("text", automaton).alias("found"))
+    found = F.col("found")
+    return docs.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(found["items"].cast("array<string>")), ","), 256).alias("items_sha256"),
+        contamination.contaminated(found).alias("contaminated"),
+    )

@@ -71,8 +71,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(block: Block, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, bounds): the words of a block in order, ASCII letters in lower case; text i has words bounds[i]:bounds[i + 1]."""
+class Words(NamedTuple):
+    """The words of a block in order; text i has the words bounds[i] to bounds[i + 1] - 1."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray  # each word's first byte in the block
+    stops: np.ndarray  # and the byte after its last
+
+
+def find_words(block: Block, letters: np.ndarray = NOT_SPACE) -> Words:
+    """The words of a block, told apart by `letters` and hashed with ASCII letters in lower case."""
     lowered = block.data.tobytes().translate(_LOWER)
     data = np.frombuffer(lowered, np.uint8)
     inside = np.zeros(len(data) + 2, bool)
@@ -85,7 +94,12 @@ def word_hashes(block: Block, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarr
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _power("up", _PRIME, len(data)), out=sums[1:])
     hashes = mixed((sums[stops] - sums[starts]) * _power("down", _INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, block.bounds)
+    return Words(hashes, np.searchsorted(starts, block.bounds), starts, stops)
+
+
+def word_hashes(block: Block, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and bounds of `find_words`."""
+    return find_words(block, letters)[:2]
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
