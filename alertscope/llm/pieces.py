@@ -31,7 +31,7 @@ SPACE = "▁"
 NORMAL, BYTE, BPE = 1, 6, 2
 
 #: Units and piece pairs that one process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -79,11 +79,16 @@ class PieceModel:
             raise ValueError("only merge-type models with byte fallback, a leading space and otherwise unchanged text are supported")
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ranks):
             raise ValueError("pieces that reach over white space are not supported")
+        self.ids = {piece: number for piece, (_, number) in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ranks:
             if self.merged(piece) == (piece,):  # else no text contains it as a piece
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        #: By piece, the length of the longest shorter piece that it begins with; single characters always count as one.
+        self.shorter = {
+            piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.automaton), 1) for piece in self.ranks if len(piece) > 1
+        }
         self.fits = lru_cache(REMEMBERED)(lambda a, b: self.merged(a + b) == (a, b))
         self.known: dict[str, bytes] = {}
 
@@ -112,40 +117,37 @@ class PieceModel:
         """The pieces of a text, by backtracking; characters outside the vocabulary stay alone."""
         # Matches come in order of their ends, so the last one from a start is the longest.
         longest = {end - size: size for end, size in self.automaton.iter(unit)}
-        fits, total = self.fits, len(unit)
+        fits, shorter, total = self.fits, self.shorter, len(unit)
         failed = bytearray(total + 1)
         found: list[str] = []
         last, at, end = "", 0, longest.get(-1, 1)
         while True:
             piece = unit[at:end]
-            if not failed[end] and (not last or fits(last, piece)):
-                if end == total:
-                    return [*found, piece]
-                found.append(piece)
-                last, at = piece, end
-                end += longest.get(end - 1, 1)
-                continue
-            end = at + self._shorter(piece)
-            if end == at:  # no piece fits here: take the last one back and try a shorter one
-                failed[at] = 1
-                end = at
-                at -= len(found.pop())
-                last = found[-1] if found else ""
-
-    def _shorter(self, piece: str) -> int:
-        """The length of the longest piece that begins `piece` and is shorter, or 0."""
-        for size in range(len(piece) - 1, 1, -1):
-            if piece[:size] in self.automaton:
-                return size
-        return min(1, len(piece) - 1)
+            while failed[end] or last and not fits(last, piece):
+                end = at + shorter.get(piece, 0)
+                if end == at:  # no piece fits here: take the last one back and try a shorter one
+                    failed[at] = 1
+                    piece = found.pop()
+                    at -= len(piece)
+                    last = found[-1] if found else ""
+                else:
+                    piece = unit[at:end]
+            found.append(piece)
+            if end == total:
+                return found
+            last, at = piece, end
+            end += longest.get(end - 1, 1)
 
     def unit_ids(self, unit: str) -> bytes:
         """The ids, as 32-bit integers, of a space and the text `unit`."""
         ids = self.known.get(unit)
         if ids is None:
-            numbers = []
+            numbers, own = [], self.ids
             for piece in self.split(SPACE + unit):
-                numbers += [self.ranks[piece][1]] if piece in self.ranks else [self.byte_ids[b] for b in piece.encode()]
+                if piece in own:
+                    numbers.append(own[piece])
+                else:
+                    numbers += [self.byte_ids[b] for b in piece.encode()]
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             ids = array("i", numbers).tobytes()
