@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm import contamination, exact_dedup, pieces, quality, secrets, warc
+from alertscope.llm import contamination, exact_dedup, near_duplicates, pieces, quality, secrets, warc
 
 #: Least quality score of a document worth training on.
 GOOD = 0.7
@@ -82,3 +82,8 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(found["items"].cast("array<string>")), ","), 256).alias("items_sha256"),
         contamination.contaminated(found).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return near_duplicates.find_near_copies(table(spark, location, "documents"), words=4, percent=85)
