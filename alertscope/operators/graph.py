@@ -1,13 +1,10 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
+"""Connected components of a graph, as iterated DataFrame joins.
 
-Nodes on the left are keys of one column (e.g. source addresses), nodes on
-the right keys of another (e.g. customers); each distinct pair is an edge.
-Every right node carries a label, the smallest right node known to share its
-component. Each round sends labels left (min per left node), back right (min
-per right node) and then jumps each label to its label's label, so chains
-shrink geometrically. Labels are checkpointed every round to cut the lineage,
-and the loop ends when no label changes. Per round the Spark driver receives one
-number; all the work is joins and grouped minima on the executors.
+Each round hooks every node to its smallest neighbour and follows these hooks
+to their ends, which doubles the distance per step. The trees found this way
+become the nodes of the next, smaller graph. Chains therefore take as many
+steps as their length has binary digits. All tables lie in the shared work
+folder; per step the Spark driver learns only whether anything changed.
 """
 
 from __future__ import annotations
@@ -15,50 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.operators.joins import broadcast_if_small
-from alertscope.sources.tables import shared_work_dir
+from alertscope.sources.tables import new_run_dir
 
 
-def _reliable_checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, label) of every node that an edge joins to another; label is the smallest node of its component.
 
-
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 200, max_broadcast_rows: int = 1_000_000
-) -> tuple[DataFrame, DataFrame]:
-    """(left labels, right labels): each node with `label`, the smallest right key in its component.
-
-    `edges` holds distinct non-NULL (left, right) pairs. The checkpointed
-    right-node labels are broadcast only while a count proves them small;
-    other joins are left to adaptive execution, which broadcasts a side whose
-    materialized size is small and splits the skewed partitions of hot nodes.
+    `edges` holds pairs of nodes of one type in columns `a` and `b`. NULL ends,
+    repeated edges and edges from a node to itself are ignored.
     """
-    shared_work_dir(edges.sparkSession)  # reliable checkpoints need the shared folder
-    edges = _reliable_checkpoint(edges.select(left, right).distinct())
-    labels = _reliable_checkpoint(edges.select(right).distinct().withColumn("label", F.col(right)))
-    for _ in range(max_rounds):
-        lab = broadcast_if_small(labels, max_broadcast_rows)
-        left_labels = edges.join(lab, right).groupBy(left).agg(F.min("label").alias("label"))
-        # Not yet materialized: adaptive execution picks the join from its real size.
-        pushed = edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        # Jump: a node adopts its label's label when that is smaller.
-        hop = pushed.select(F.col(right).alias("label"), F.col("label").alias("hop"))
-        jumped = (
-            pushed.join(hop, "label", "left")
-            .select(right, F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        )
-        jumped = _reliable_checkpoint(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), right)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+    spark = edges.sparkSession
+    root = new_run_dir(spark, "components")
+    tables = 0
+
+    def stored(rows: DataFrame) -> DataFrame:
+        nonlocal tables
+        tables += 1
+        rows.write.parquet(f"{root}/{tables}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{tables}")
+
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("x != y")
+        return stored(pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct())
+
+    links = both_ways(edges.select(F.col(a).alias("x"), F.col(b).alias("y")))
+    labels = links.select(F.col("x").alias("node"), F.col("x").alias("label")).distinct()
+    while not links.isEmpty():
+        hooks = links.groupBy("x").agg(F.min("y").alias("y")).select("x", F.least("x", "y").alias("up"), F.lit(True).alias("moved"))
+        hooks = stored(hooks)
+        while not hooks.where("moved").isEmpty():
+            above = hooks.select(F.col("x").alias("up"), F.col("up").alias("top"))
+            hooks = stored(hooks.join(above, "up").select("x", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")))
+        roots = hooks.select("x", F.col("up").alias("root"))
+        # A label that no link joins to another one any more stays as it is.
+        labels = stored(
+            labels.join(roots, F.col("label") == F.col("x"), "left").select("node", F.coalesce("root", "label").alias("label"))
         )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    lab = broadcast_if_small(labels, max_broadcast_rows)
-    left_labels = edges.join(lab, right).groupBy(left).agg(F.min("label").alias("label"))
-    return left_labels, labels
+        ends = links.join(roots, "x").select(F.col("root").alias("from"), F.col("y").alias("x"))
+        links = both_ways(ends.join(roots, "x").select(F.col("from").alias("x"), F.col("root").alias("y")))
+    return labels

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.operators.graph import bipartite_components
+from alertscope.operators.graph import connected_components
 
 
 def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
@@ -18,14 +18,21 @@ def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
     edges = alerts.where(
         F.col("ip").isNotNull() & (F.col("ip") != "") & F.col("id_cliente").isNotNull()
     ).select("ip", "id_cliente")
-    ip_labels, client_labels = bipartite_components(edges, "ip", "id_cliente")
-    ips_per = ip_labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_ips"))
-    clients_per = client_labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_clients"))
-    return (
-        ip_labels.join(ips_per, "label")
-        .join(clients_per, "label")
-        .select("ip", F.col("label").alias("campaign"), "campaign_ips", "campaign_clients")
+    edges = edges.distinct()
+    # All customers of an address are linked through the smallest one.
+    firsts = edges.groupBy("ip").agg(F.min("id_cliente").alias("first"))
+    links = edges.join(firsts, "ip").select("id_cliente", "first").distinct()
+    labels = connected_components(links, "id_cliente", "first")
+
+    def labelled(rows: DataFrame, client: str) -> DataFrame:
+        return rows.join(labels, F.col(client) == F.col("node"), "left").withColumn("label", F.coalesce("label", client))
+
+    ips = labelled(firsts, "first").select("ip", "label")
+    clients = labelled(edges.select("id_cliente").distinct(), "id_cliente")
+    sizes = ips.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_ips")).join(
+        clients.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_clients")), "label"
     )
+    return ips.join(sizes, "label").select("ip", F.col("label").alias("campaign"), "campaign_ips", "campaign_clients")
 
 
 def campaign_summary(alerts: DataFrame) -> DataFrame:
