@@ -2,9 +2,10 @@
 
 One minus the Jaccard similarity is a distance. Most texts are at distance 1
 from each other, so only texts that share shingles are brought together: two
-similar texts share one of the few shingles that come first in each, in an
+similar texts share several of the few shingles that come first in each, in an
 order that puts frequent shingles last. All texts that have such a shingle in
-front form a region.
+front form a region. A text without enough regions that hold another one of
+about its size is similar to none.
 
 A region is then joined recursively. Its first texts serve as pivots, and the
 others are compared with them in full. Texts that are linked to a pivot belong
@@ -30,6 +31,9 @@ from alertscope.sources.tables import new_run_dir
 #: How many frequent shingles go to the end of the order. They are broadcast; their choice affects only speed.
 FREQUENT = 1 << 17
 
+#: Shingles that two similar texts must share in front, if their sets have so many in common at all.
+SHARED = 8
+
 _SETS = "struct<n: bigint, node: bigint, shingles: array<bigint>>"
 
 
@@ -51,8 +55,9 @@ def _sets(texts: pa.Array, words: int, percent: int, frequent: np.ndarray) -> pa
             late = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
             order = np.lexsort((hashes, late, text))
             hashes = hashes[order]
-        # Similar sets share at least percent % of either, so they meet within this many.
-        front = n + (n > 0) - (n * percent + 99) // 100 if percent else n
+        # Similar sets share at least percent % of either, so the first SHARED of these lie within this many.
+        common = (n * percent + 99) // 100
+        front = n - common + np.minimum(SHARED, common) if percent else n
         keep = np.arange(len(hashes)) - starts[text] < front[text]
         sizes.append(n)
         chosen.append((front, hashes[keep]))
@@ -93,15 +98,22 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
 
     in_front = docs.select(F.explode(shingle_sets("text", words, percent)["shingles"]).alias("shingle"))
-    counts = in_front.groupBy("shingle").count().where("count >= 16").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
+    counts = in_front.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(np.array([row.shingle for row in counts.select("shingle").collect()], np.int64).view(np.uint64))
     rows = stored(docs.select("doc_id", shingle_sets("text", words, percent, frequent).alias("s")).select("doc_id", "s.*"), "rows")
 
     # Rows with the same set are one node from here on.
     sets = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     members = sets.select("node", "n", "doc_id", F.explode("shingles").alias("region"))
-    members = members.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("members > 1")
-    active = stored(members.select("region", "node", "n", "doc_id", F.lit(None).cast("double").alias("distance")), "regions-0")
+    by_size = Window.partitionBy("region").orderBy("n", "node")
+    alike = lambda a, b: F.coalesce(100 * a >= percent * b, F.lit(False))
+    members = members.select(
+        "*", (alike(F.lag("n").over(by_size), F.col("n")) | alike(F.col("n"), F.lead("n").over(by_size))).alias("met")
+    ).where("met")
+    enough = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100 - 1e-9))
+    meeting = members.groupBy("node", "n").count().where(F.col("count") >= enough).select("node")
+    active = members.join(meeting, "node", "left_semi").select("region", "node", "n", "doc_id", F.lit(None).cast("double").alias("distance"))
+    active = stored(active, "regions-0")
     wanted = stored(active.select("node", "doc_id").distinct(), "wanted")
     full = sifting.candidates(docs, wanted, "doc_id").select(shingle_sets("text", words).alias("s")).select("s.node", "s.shingles")
     full = stored(full.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
