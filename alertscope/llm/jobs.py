@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm import contamination, exact_dedup, near_duplicates, pieces, quality, secrets, warc
+from alertscope.llm import contamination, exact_dedup, language_model, near_duplicates, pieces, quality, secrets, warc
 
 #: Least quality score of a document worth training on.
 GOOD = 0.7
@@ -87,3 +87,8 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
 def near_copies(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents that share most of their runs of four words."""
     return near_duplicates.find_near_copies(table(spark, location, "documents"), words=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """How probable each document is, given four fifths of all documents."""
+    return language_model.score_documents(table(spark, location, "documents"), piece_model(tokenizers))
