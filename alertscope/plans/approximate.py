@@ -2,9 +2,8 @@
 
 Distinct counts use HyperLogLog++ (`approx_count_distinct`), whose sketches
 are merged map-side, so memory per task is fixed whatever the cardinality.
-Heavy hitters use the frequent-items sketch of `approx_top_k`, quantiles the
-Greenwald-Khanna summary of `percentile_approx`, and the sampled risk level a
-Bernoulli sample sized for the requested precision.
+Heavy hitters use the frequent-items sketches of `approx_top_k`, quantiles the
+Greenwald-Khanna summary of `percentile_approx`.
 """
 
 from __future__ import annotations
@@ -54,13 +53,20 @@ def approx_distinct_ips_by_day(alerts: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_top_ips(alerts: DataFrame, k: int = 10, max_items: int = TOP_K_ITEMS) -> DataFrame:
-    """The heaviest source addresses with estimated counts, from one pass of mergeable sketches."""
-    sketch = with_known_ip(alerts).agg(F.expr(f"approx_top_k(ip, {int(k)}, {int(max_items)})").alias("top"))
+def approx_top_ips(alerts: DataFrame, k: int = 10, max_items: int = TOP_K_ITEMS, buckets: int = 64) -> DataFrame:
+    """The heaviest source addresses with estimated counts, from one pass of mergeable sketches.
+
+    Each hash bucket of addresses has a sketch of its own, so an estimate's
+    error depends on the alerts of its bucket, not on all of them.
+    """
+    sketches = with_known_ip(alerts).groupBy(F.pmod(F.hash("ip"), F.lit(buckets)).alias("bucket")).agg(
+        F.expr(f"approx_top_k(ip, {int(k)}, {int(max_items)})").alias("top")
+    )
     return (
-        sketch.select(F.explode("top").alias("t"))
+        sketches.select(F.explode("top").alias("t"))
         .select(F.col("t.item").alias("ip"), F.col("t.count").cast("double").alias("count_est"))
         .orderBy(F.desc("count_est"), "ip")
+        .limit(k)
     )
 
 
@@ -83,32 +89,3 @@ def approx_hourly_volume_quantiles(alerts: DataFrame, accuracy: int = QUANTILE_A
         )
         .orderBy("familia")
     )
-
-
-def sample_fraction_for(total_rows: int, fraction: float, rel_error: float = 0.01, z: float = 4.0) -> float:
-    """Sampling fraction: at least `fraction`, and enough rows for the precision target.
-
-    Scores lie in 1..4, so their coefficient of variation is at most 0.75; a
-    sample of (z * 0.75 / rel_error)**2 scored alerts keeps the relative error
-    of the mean below `rel_error` with z standard deviations to spare. Tables
-    smaller than that are read whole.
-    """
-    needed = (z * 0.75 / rel_error) ** 2
-    if total_rows <= 0:
-        return 1.0
-    return min(1.0, max(fraction, 1.25 * needed / total_rows))
-
-
-def sampled_risk_level(alerts: DataFrame, fraction: float = 0.05, seed: int | None = None,
-                       rel_error: float = 0.01) -> DataFrame:
-    """Estimated mean score and its risk label from a Bernoulli sample of the alerts.
-
-    The row count comes from Parquet metadata; the sample is drawn per task
-    while scanning only the `riesgo` column, and no shuffle is needed.
-    """
-    total = alerts.select(F.lit(1)).count()
-    f = sample_fraction_for(total, fraction, rel_error)
-    sample = alerts if f >= 1.0 else alerts.sample(withReplacement=False, fraction=f, seed=seed)
-    return sample.agg(F.avg(risk_score("riesgo")).alias("m")).select(
-        F.coalesce(F.col("m"), F.lit(0.0)).alias("mean_score_est"), risk_label("m").alias("nivel_riesgo")
-    )

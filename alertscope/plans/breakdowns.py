@@ -85,18 +85,10 @@ def risk_level_by_day(alerts: DataFrame) -> DataFrame:
 
 
 def mean_risk_score(alerts: DataFrame) -> DataFrame:
-    """Alerts, scored alerts and mean score per family plus an `all` row, in one rollup."""
-    return (
-        alerts.rollup("familia")
-        .agg(F.count(F.lit(1)).alias("alerts"), *_risk_aggs(), F.grouping("familia").alias("g"))
-        .select(
-            F.when(F.col("g") == 1, F.lit("all")).otherwise(F.col("familia")).alias("familia"),
-            "alerts",
-            "scored",
-            "mean_score",
-        )
-        .orderBy("familia")
-    )
+    """Alerts, scored alerts and mean score per family plus an `all` row, which is there without any alert too."""
+    figures = (F.count(F.lit(1)).alias("alerts"), *_risk_aggs())
+    total = alerts.agg(*figures).select(F.lit("all").alias("familia"), "alerts", "scored", "mean_score")
+    return alerts.groupBy("familia").agg(*figures).unionByName(total).orderBy("familia")
 
 
 def daily_kpis(alerts: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def kpi_total_alerts(alerts: DataFrame) -> DataFrame:
 
 def kpi_last_24h(alerts: DataFrame, as_of=None) -> DataFrame:
     """Alerts whose instant is at or after `as_of - 24h` (no upper bound); 0, never NULL."""
-    return alerts.agg(F.count_if(F.col("ts") >= rolling_cutoff(as_of, DAY)).alias("ultimas_24h"))
+    return within_last(alerts, as_of, DAY).agg(F.count(F.lit(1)).alias("ultimas_24h"))
 
 
 def kpi_risk_level(alerts: DataFrame) -> DataFrame:

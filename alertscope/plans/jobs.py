@@ -29,31 +29,15 @@ from alertscope.plans import (
     refresh,
     two_feed,
 )
-from alertscope.operators import select_families
 from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
-from alertscope.sources.tables import latest_snapshot, new_run_dir, path_exists, read_snapshot, write_snapshot
+from alertscope.sources.tables import new_run_dir, read_snapshot, write_snapshot
 from alertscope.streaming.ingest import read_ingested_alerts
 
 
-UNIFIED_TABLE = "unified_alerts"
-
-
 def alerts_of(spark: SparkSession, location: str, families=FAMILIES) -> DataFrame:
-    """The unified alerts of a data folder.
-
-    That is its unified table when one is committed there (a snapshot table
-    written by `unify_alert_feeds`, or the table the streaming or incremental
-    ingest maintains), else the conformed raw feeds.
-    """
-    table = f"{location.rstrip('/')}/{UNIFIED_TABLE}"
-    if latest_snapshot(spark, table) is not None:
-        alerts = unified.read_unified_alerts(spark, table)
-    elif path_exists(spark, f"{table}/_spark_metadata"):
-        alerts = read_ingested_alerts(spark, table)
-    else:
-        return read_alerts(spark, location, families)
-    return alerts if tuple(families) == tuple(FAMILIES) else select_families(alerts, families)
+    """The conformed raw feeds of a data folder, as they are now."""
+    return read_alerts(spark, location, families)
 
 
 def attacks_by_type(spark: SparkSession, location: str) -> DataFrame:
@@ -282,8 +266,7 @@ def feed_quality_report(spark: SparkSession, location: str, output: str | None =
         read_raw_feeds(spark, location, stored_country=True), read_attack_types(spark, location)
     )
     if output is None:
-        has_table = latest_snapshot(spark, f"{location.rstrip('/')}/{UNIFIED_TABLE}") is not None
-        output = f"{location.rstrip('/')}/feed_quality_report" if has_table else new_run_dir(spark, "feed_quality_report")
+        output = new_run_dir(spark, "feed_quality_report")
     write_snapshot(report.coalesce(1), output)
     return read_snapshot(spark, output).orderBy("familia")
 
@@ -337,6 +320,15 @@ def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: st
     )
 
 
+def unified_table_reports(spark: SparkSession, location: str, table: str, as_of=None) -> DataFrame:
+    """The eight live reports over the unified table that the streaming or incremental ingest keeps at `table`.
+
+    Only the type dimension comes from `location`; feed rows that aren't loaded
+    yet don't count. Rows are those that `dashboard_refresh` returns.
+    """
+    return refresh.dashboard_records(read_ingested_alerts(spark, table), read_attack_types(spark, location), as_of)[0]
+
+
 # Approximate figures, campaigns and arrival lateness --------------------------
 
 def approx_affected_clients(spark: SparkSession, location: str) -> DataFrame:
@@ -359,10 +351,6 @@ def approx_hourly_volume_quantiles(spark: SparkSession, location: str) -> DataFr
     return approximate.approx_hourly_volume_quantiles(alerts_of(spark, location))
 
 
-def sampled_risk_level(spark: SparkSession, location: str, fraction: float = 0.05, seed: int | None = None) -> DataFrame:
-    return approximate.sampled_risk_level(alerts_of(spark, location), fraction, seed)
-
-
 def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
     return campaigns.attacker_client_campaigns(alerts_of(spark, location))
 

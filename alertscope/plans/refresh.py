@@ -85,10 +85,12 @@ def reports_from_summary(summary: DataFrame, types: DataFrame) -> dict[str, tupl
     clients = _part(summary, "id_cliente").where(F.col("id_cliente").isNotNull()).agg(
         F.count(F.lit(1)).alias("clientes_afectados")
     )
-    kpis = total.crossJoin(clients).select(
+    # Without any alert there is no total in the summary; the aggregate still gives one row.
+    totals = total.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "n_24h", "score_sum", "scored")))
+    kpis = totals.crossJoin(clients).select(
         F.col("n").alias("total_alertas"),
         F.col("n_24h").alias("ultimas_24h"),
-        risk_label(F.col("score_sum") / F.col("scored")).alias("nivel_riesgo"),
+        risk_label(F.try_divide("score_sum", "scored")).alias("nivel_riesgo"),
         "clientes_afectados",
     )
     ips = _part(summary, "ip").where(F.col("ip").isNotNull()).select("ip", F.col("n").alias("count"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,11 @@ def test_empty_feeds(spark, tmp_path):
     assert rows_of(jobs.kpis_basic(spark, loc, AS_OF)) == [(0, 0)]
     assert rows_of(jobs.kpi_last_24h(spark, loc, AS_OF)) == [(0,)]
     assert rows_of(jobs.approx_affected_clients(spark, loc)) == [(0.0,)]
-    assert rows_of(jobs.sampled_risk_level(spark, loc)) == [(0.0, "BAJO")]
+    assert rows_of(jobs.mean_risk_score(spark, loc)) == [("all", 0, 0, None)]
+    refreshed = rows_of(jobs.dashboard_refresh(spark, loc, AS_OF))
+    assert [(r[0], r[1], json.loads(r[2])) for r in refreshed] == [
+        ("kpis", 1, {"total_alertas": 0, "ultimas_24h": 0, "nivel_riesgo": "BAJO", "clientes_afectados": 0})
+    ]
     wow = rows_of(jobs.week_over_week_by_family(spark, loc, AS_OF))
     assert len(wow) == 5 and all(r[1:] == (0, 0, 0, None) for r in wow)
 

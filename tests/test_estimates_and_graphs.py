@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from alertscope.operators.graph import connected_components
 from alertscope.plans import approximate, arrival, campaigns, jobs
 from alertscope.sources import read_alerts
 from tests.conftest import data_dir, rows_of
@@ -64,19 +65,6 @@ def test_hourly_quantiles_within_five_percent(spark, loc):
             assert _close(est, exact, 0.05)
 
 
-def test_sampled_risk_level_within_one_percent(spark, loc):
-    exact = read_alerts(spark, loc).agg(F.avg(approximate.risk_score("riesgo"))).first()[0]
-    est, label = rows_of(jobs.sampled_risk_level(spark, loc, seed=7))[0]
-    assert _close(est, exact, 0.01)
-    assert label == rows_of(jobs.kpi_risk_level(spark, loc))[0][0]
-
-
-def test_sample_fraction_grows_for_small_tables():
-    assert approximate.sample_fraction_for(10_000, 0.05) == 1.0
-    assert approximate.sample_fraction_for(10**12, 0.05) == 0.05
-    assert 0.05 < approximate.sample_fraction_for(10**6, 0.05) < 1.0
-
-
 def _components(edges):
     parent = {}
 
@@ -113,6 +101,13 @@ def test_campaigns_match_union_find(spark, tmp_path):
     assert got == {"a": (1, 3, 3), "b": (1, 3, 3), "c": (1, 3, 3), "d": (9, 1, 1)}
 
 
+def test_long_chain_is_one_component(spark):
+    n = 500
+    edges = spark.createDataFrame([(n - i, n - i - 1) for i in range(n)] + [(900, 901), (None, 3), (7, 7)], "a bigint, b bigint")
+    labels = dict(rows_of(connected_components(edges, "a", "b")))
+    assert labels == {**{i: 0 for i in range(n + 1)}, 900: 900, 901: 900}
+
+
 def test_campaigns_on_real_feeds_match_union_find(spark):
     loc = data_dir("odd")
     alerts = read_alerts(spark, loc)

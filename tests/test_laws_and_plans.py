@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from alertscope.plans import dashboard, jobs
-from alertscope.sources import read_alerts
+from alertscope.sources import read_alerts, read_raw_feed
 from alertscope.sources.unified import read_unified_alerts, unify_alert_feeds
 from tests.conftest import AS_OF, assert_same_rows, data_dir, rows_of
+from tests.fixtures import write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -145,24 +148,9 @@ def test_unified_table_round_trip(spark, loc, scratch_dir):
     assert again.count() == written.count()
 
 
-def test_jobs_read_a_committed_unified_table(spark, loc, scratch_dir):
-    import shutil
-
-    folder = f"{scratch_dir}/with_table"
-    shutil.copytree(loc, folder)
-    before = {
-        "kpis": rows_of(jobs.kpis(spark, folder, AS_OF)),
-        "attacks_last_24h": rows_of(jobs.attacks_last_24h(spark, folder, AS_OF)),
-        "attacks_calendar_week": rows_of(jobs.attacks_calendar_week(spark, folder, AS_OF)),
-        "attacks_by_country": rows_of(jobs.attacks_by_country(spark, folder)),
-    }
-    unify_alert_feeds(spark, folder, f"{folder}/{jobs.UNIFIED_TABLE}")
-    recent = jobs.attacks_last_24h(spark, folder, AS_OF)
-    assert "PartitionFilters: [isnotnull(fecha" in _plan(recent)
-    after = {
-        "kpis": rows_of(jobs.kpis(spark, folder, AS_OF)),
-        "attacks_last_24h": rows_of(recent),
-        "attacks_calendar_week": rows_of(jobs.attacks_calendar_week(spark, folder, AS_OF)),
-        "attacks_by_country": rows_of(jobs.attacks_by_country(spark, folder)),
-    }
-    assert after == before
+def test_jobs_count_feed_rows_that_the_unified_table_lacks(spark, scratch_dir):
+    folder = f"{scratch_dir}/grown"
+    write_feeds(spark, folder, [("ddos", 1, 4, dt.date(2024, 3, 1), "01:00:00", "bajo", 1, "a", "ES")])
+    unify_alert_feeds(spark, folder, f"{folder}/unified_alerts")
+    read_raw_feed(spark, folder, "ddos").write.mode("append").parquet(f"{folder}/alertas_ddos.parquet")
+    assert rows_of(jobs.kpi_total_alerts(spark, folder)) == [(2,)]
