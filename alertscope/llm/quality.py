@@ -23,6 +23,9 @@ from alertscope.llm.textbytes import Block, blocks, word_hashes
 TRIGRAMS = 1 << 11
 FEATURES = TRIGRAMS + 1
 
+#: Labelled texts to learn from, and so to collect, broadcast and compare with.
+MAX_TEXTS = 4000
+
 
 class Voters(NamedTuple):
     """Labelled texts as latent vectors, and what turns another text into one."""
@@ -55,7 +58,7 @@ def _packed_counts(texts: pa.Array) -> pa.Array:
     return pa.array([row.tobytes() for block in blocks(texts) for row in _unit(feature_counts(block)).astype(np.float16)], pa.binary())
 
 
-def fit(labelled: DataFrame, max_texts: int = 4000, dimensions: int = 96) -> Voters:
+def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS, dimensions: int = 96) -> Voters:
     """Learn from `labelled` (doc_id, text, label 0 or 1).
 
     At most `max_texts` rows are used, those whose ids hash lowest; that bound
@@ -99,10 +102,14 @@ def quality_score(text: Column | str, voters: Voters, neighbours: int = 7) -> Co
     return F.arrow_udf(score, "double")(text)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
-    """doc_id, text and label of the labelled documents that are not held out."""
-    known = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("__id"), F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "label")
+def training_rows(docs: DataFrame, labels: DataFrame, label: str = "quality", max_texts: int = MAX_TEXTS) -> DataFrame:
+    """doc_id, text and label of the labelled documents that are not held out, `max_texts` of them at most.
+
+    The labels are chosen first, so few enough are left to broadcast and no text is moved but theirs.
+    """
+    known = labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull()).select(F.col("doc_id").alias("__id"), F.col(label).alias("label"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("__id"), "__id").limit(max_texts))
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "label")
 
 
 def held_out(doc_id: Column) -> Column:
