@@ -1,22 +1,27 @@
 """Texts whose sets of word shingles have a large Jaccard similarity, joined exactly in metric regions.
 
-One minus the Jaccard similarity is a distance. Most texts are at distance 1
-from each other, so only texts that share shingles are brought together: two
-similar texts share several of the few shingles that come first in each, in an
-order that puts frequent shingles last. All texts that have such a shingle in
-front form a region. A text without enough regions that hold another one of
-about its size is similar to none.
-
-A region is then joined recursively. Its first texts serve as pivots, and the
-others are compared with them in full. Texts that are linked to a pivot belong
-together and need no comparison with each other. By the triangle inequality,
-two others can be linked only if their distances to a pivot differ by no more
-than the limit. What is still undecided forms the next round's region, which
-gets four times as many pivots, until each pair is linked or ruled out.
+Most texts are at the greatest distance from each other, so only texts that
+share shingles are brought together: two similar texts share several of the few
+shingles that come first in each, in an order that puts frequent shingles last.
+All texts that have such a shingle in front form a region. A text without
+enough regions that hold another one of about its size is similar to none.
+
+A region is then joined recursively. Its most central text, the one that meets
+the most others, is the first pivot. Each text carries a sketch of its set, and
+sketches are never further apart than the sets. By the triangle inequality, two
+texts can be linked only if their distances to the first pivot differ by no
+more than the limit; those left are held to the limit by their own sketches,
+and only the few that pass are compared in full. Texts that are linked belong
+together and need no comparison with each other. What is still undecided forms
+the next round's region, with more pivots, until each pair is linked or ruled out.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
@@ -34,12 +39,18 @@ FREQUENT = 1 << 17
 #: Shingles that two similar texts must share in front, if their sets have so many in common at all.
 SHARED = 8
 
-_SETS = "struct<n: bigint, node: bigint, shingles: array<bigint>>"
+#: Bits of a set's sketch: each says whether an odd number of the set's shingles fall on it.
+BITS = 1024
+
+#: How many times more pivots each round has.
+GROWTH = 32
+
+_SETS = "struct<n: bigint, node: bigint, sketch: array<bigint>, shingles: array<bigint>>"
 
 
 def _sets(texts: pa.Array, words: int, percent: int, frequent: np.ndarray) -> pa.Array:
-    """Per text the size of its shingle set, a hash of the set, and its first shingles; of `percent` 0, all of them."""
-    sizes, nodes, chosen = [], [], []
+    """Per text the size of its shingle set, a hash and a sketch of the set, and its first shingles; of `percent` 0, all of them."""
+    sizes, nodes, sketches, chosen = [], [], [], []
     for block in blocks(texts):
         hashes, text = shingle_hashes(*word_hashes(block), words)
         order = np.lexsort((hashes, text))
@@ -51,6 +62,9 @@ def _sets(texts: pa.Array, words: int, percent: int, frequent: np.ndarray) -> pa
         starts = np.cumsum(n) - n
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes), dtype=np.uint64)])
         nodes.append(mixed(sums[starts + n] - sums[starts] + n.astype(np.uint64)))
+        places = text * BITS + (hashes & np.uint64(BITS - 1)).astype(np.int64)
+        odd = np.bincount(places, minlength=len(n) * BITS).astype(np.uint8) & 1
+        sketches.append(np.packbits(odd).view(np.int64))
         if len(frequent) and len(hashes):
             late = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
             order = np.lexsort((hashes, late, text))
@@ -64,14 +78,15 @@ def _sets(texts: pa.Array, words: int, percent: int, frequent: np.ndarray) -> pa
     together = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)]).astype(kind)
     offsets = np.concatenate([[0], np.cumsum(together([f for f, _ in chosen], np.int64))]).astype(np.int32)
     shingles = pa.array(together([h for _, h in chosen], np.uint64).view(np.int64))
+    sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(offsets), dtype=np.int32) * (BITS // 64)), pa.array(together(sketches, np.int64)))
     return pa.StructArray.from_arrays(
-        [pa.array(together(sizes, np.int64)), pa.array(together(nodes, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), shingles)],
-        ["n", "node", "shingles"],
+        [pa.array(together(sizes, np.int64)), pa.array(together(nodes, np.uint64).view(np.int64)), sketch, pa.ListArray.from_arrays(pa.array(offsets), shingles)],
+        ["n", "node", "sketch", "shingles"],
     )
 
 
 def shingle_sets(text: Column | str, words: int, percent: int = 0, frequent: np.ndarray = np.zeros(0, np.uint64)) -> Column:
-    """n, node and shingles of each whole text's set; with `percent`, only the shingles by which similar sets meet."""
+    """n, node, sketch and shingles of each whole text's set; with `percent`, only the shingles by which similar sets meet."""
     shared = SparkContext.getOrCreate().broadcast(frequent)
 
     def sets(texts: pa.Array) -> pa.Array:
@@ -80,6 +95,23 @@ def shingle_sets(text: Column | str, words: int, percent: int = 0, frequent: np.
     return F.arrow_udf(sets, _SETS)(text)
 
 
+def _repeated(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles in front of the texts of one column, with counts; each batch of texts counts those that it has more than once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            front = _sets(batch.column(0), words, percent, np.zeros(0, np.uint64)).field("shingles").flatten()
+            shingles, counts = np.unique(front.to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[counts > 1]), pa.array(counts[counts > 1])], ["shingle", "count"])
+
+    return texts.mapInArrow(count, "shingle bigint, count bigint")
+
+
+def _apart(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ: no more than the shingles that are in one set only."""
+    return reduce(operator.add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)))
+
+
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_shingles, the size of its set, and component_id.
 
@@ -97,65 +129,64 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         rows.write.parquet(f"{root}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
 
-    in_front = docs.select(F.explode(shingle_sets("text", words, percent)["shingles"]).alias("shingle"))
-    counts = in_front.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
+    counts = _repeated(docs.select("text"), words, percent).groupBy("shingle").agg(F.sum("count").alias("count"))
+    counts = counts.where("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
     frequent = np.sort(np.array([row.shingle for row in counts.select("shingle").collect()], np.int64).view(np.uint64))
     rows = stored(docs.select("doc_id", shingle_sets("text", words, percent, frequent).alias("s")).select("doc_id", "s.*"), "rows")
 
-    # Rows with the same set are one node from here on.
-    sets = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    members = sets.select("node", "n", "doc_id", F.explode("shingles").alias("region"))
+    # Rows with the same set are one node from here on. Only those that have copies need to meet.
+    copied = stored(rows.where("n > 0").groupBy("node").count().where("count > 1").select("node"), "copied")
+
+    def nodes(*columns: str) -> DataFrame:
+        filled = rows.where("n > 0").select("node", *columns)
+        one_each = sifting.candidates(filled, copied, "node").groupBy("node").agg(*((F.min if c == "doc_id" else F.first)(c).alias(c) for c in columns))
+        return sifting.certainly_absent(filled, copied, "node").unionByName(one_each)
+
+    members = nodes("n", "shingles").select("node", "n", F.explode("shingles").alias("region"))
     by_size = Window.partitionBy("region").orderBy("n", "node")
     alike = lambda a, b: F.coalesce(100 * a >= percent * b, F.lit(False))
-    members = members.select(
-        "*", (alike(F.lag("n").over(by_size), F.col("n")) | alike(F.col("n"), F.lead("n").over(by_size))).alias("met")
-    ).where("met")
+    met = alike(F.lag("n").over(by_size), F.col("n")) | alike(F.col("n"), F.lead("n").over(by_size))
+    members = stored(members.select("*", met.alias("met")).where("met").drop("met"), "members")
     enough = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100 - 1e-9))
-    meeting = members.groupBy("node", "n").count().where(F.col("count") >= enough).select("node")
-    active = members.join(meeting, "node", "left_semi").select("region", "node", "n", "doc_id", F.lit(None).cast("double").alias("distance"))
-    active = stored(active, "regions-0")
-    wanted = stored(active.select("node", "doc_id").distinct(), "wanted")
+    meeting = members.groupBy("node", "n").agg(F.count("*").alias("regions")).where(F.col("regions") >= enough)
+    wanted = stored(meeting.join(nodes("sketch", "doc_id"), "node"), "wanted")
     full = sifting.candidates(docs, wanted, "doc_id").select(shingle_sets("text", words).alias("s")).select("s.node", "s.shingles")
-    full = stored(full.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    full = stored(sifting.candidates(full, wanted, "node"), "sets")
+
+    central = Window.partitionBy("region").orderBy(F.desc("regions"), "node")
+    active = members.select("region", "node").join(wanted.drop("doc_id"), "node")
+    active = active.withColumn("place", F.row_number().over(central)).withColumn("distance", _apart(F.col("sketch"), F.first("sketch").over(central)))
+    active = stored(active.select("region", "place", "node", "n", "sketch", "distance", F.col("node").alias("label")), "regions-0")
 
     links = labels = None
-    step = 0
+    step, pivots = 0, 1
     while not active.isEmpty():
-        place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
-        pivots = active.withColumn("place", place).where(F.col("place") <= 4**step)
-        named = pivots.select("region", "place", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("distance").alias("pivot_distance"))
-        if labels is not None:
-            known = labels.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-            named = named.join(known, "pivot", "left")
-            candidates = active.join(labels, "node", "left").join(named, "region")
-            candidates = candidates.where(~F.coalesce(F.col("label") == F.col("pivot_label"), F.lit(False)))
-        else:
-            candidates = active.join(named, "region")
-        limit = (100 - percent) / 100 + 1e-9
-        pairs = candidates.where(
-            (F.col("node") != F.col("pivot"))
-            & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
-            & F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= limit, F.lit(True))
-        ).select("node", "pivot").distinct()
-        of_pivot = full.select(F.col("node").alias("pivot"), F.col("shingles").alias("others"))
-        common = F.size(F.array_intersect("shingles", "others"))
-        compared = stored(
-            pairs.join(full, "node").join(of_pivot, "pivot").select("node", "pivot", common.alias("common"), (F.size("shingles") + F.size("others") - common).alias("union")),
-            f"compared-{step}",
+        named = active.where(F.col("place") <= pivots).select("region", *(F.col(c).alias(f"pivot_{c}") for c in active.columns if c != "region"))
+        # Of two sets with so much in common, this many shingles at most are in one only.
+        limit = (100 - percent) * (F.col("n") + F.col("pivot_n"))
+        within = lambda distance: (100 + percent) * distance <= limit
+        pairs = active.join(named, "region").where(
+            (F.col("place") > F.col("pivot_place"))
+            & (F.col("label") != F.col("pivot_label"))
+            & within(F.abs(F.col("distance") - F.col("pivot_distance")))
+            & within(_apart(F.col("sketch"), F.col("pivot_sketch")))
         )
-        found = compared.where(100 * F.col("common") >= percent * F.col("union")).select("node", "pivot")
+        pairs = stored(pairs.select("node", "pivot_node").distinct(), f"pairs-{step}")
+        of_node = sifting.candidates(full, pairs, "node").dropDuplicates(["node"])
+        of_pivot = sifting.candidates(full, pairs.select(F.col("pivot_node").alias("node")), "node").dropDuplicates(["node"])
+        of_pivot = of_pivot.select(F.col("node").alias("pivot_node"), F.col("shingles").alias("others"))
+        common = F.size(F.array_intersect("shingles", "others"))
+        similar = 100 * common >= percent * (F.size("shingles") + F.size("others") - common)
+        found = pairs.join(of_node, "node").join(of_pivot, "pivot_node").where(similar)
+        found = stored(found.select("node", "pivot_node"), f"links-{step}")
         links = found if links is None else links.unionByName(found)
-        labels = connected_components(links, "node", "pivot")
+        labels = connected_components(links, "node", "pivot_node")
 
         # Pivots are done with their region. It goes on if it has texts that aren't known to belong together.
-        first = pivots.where("place = 1").select("region", F.col("node").alias("pivot"))
-        distances = compared.select("node", "pivot", (1 - F.col("common") / F.col("union")).alias("distance"))
-        left = active.drop("distance").join(pivots.select("region", "node"), ["region", "node"], "left_anti").join(first, "region")
-        left = left.join(distances, ["node", "pivot"], "left").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        whole = Window.partitionBy("region")
-        left = left.withColumn("low", F.min("label").over(whole)).withColumn("high", F.max("label").over(whole)).where("low != high")
-        step += 1
-        active = stored(left.select("region", "node", "n", "doc_id", "distance"), f"regions-{step}")
+        left = active.where(F.col("place") > pivots).drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        undecided = left.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        step, pivots = step + 1, pivots * GROWTH
+        active = stored(left.join(undecided.select("region"), "region", "left_semi").select(*active.columns), f"regions-{step}")
 
     if labels is None:
         labels = spark.createDataFrame([], "node bigint, label bigint")
