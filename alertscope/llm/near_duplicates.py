@@ -156,21 +156,28 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     central = Window.partitionBy("region").orderBy(F.desc("regions"), "node")
     active = members.select("region", "node").join(wanted.drop("doc_id"), "node")
     active = active.withColumn("place", F.row_number().over(central)).withColumn("distance", _apart(F.col("sketch"), F.first("sketch").over(central)))
-    active = stored(active.select("region", "place", "node", "n", "sketch", "distance", F.col("node").alias("label")), "regions-0")
+    active = active.withColumns({"first": F.first("node").over(central), "first_n": F.first("n").over(central), "label": F.col("node")})
+    active = stored(active.select("region", "place", "node", "n", "sketch", "distance", "label", "first", "first_n"), "regions-0")
+
+    def within(distance: Column, other_n: str) -> Column:
+        # Of two sets with so much in common, this many shingles at most are in one only.
+        return (100 + percent) * distance <= (100 - percent) * (F.col("n") + F.col(other_n))
+
+    # The distances to the first pivots are known already; later ones have to meet their region.
+    pairs = active.where((F.col("place") > 1) & within(F.col("distance"), "first_n")).select("node", F.col("first").alias("pivot_node"))
+    active = active.drop("first", "first_n")
 
     links = labels = None
     step, pivots = 0, 1
     while not active.isEmpty():
-        named = active.where(F.col("place") <= pivots).select("region", *(F.col(c).alias(f"pivot_{c}") for c in active.columns if c != "region"))
-        # Of two sets with so much in common, this many shingles at most are in one only.
-        limit = (100 - percent) * (F.col("n") + F.col("pivot_n"))
-        within = lambda distance: (100 + percent) * distance <= limit
-        pairs = active.join(named, "region").where(
-            (F.col("place") > F.col("pivot_place"))
-            & (F.col("label") != F.col("pivot_label"))
-            & within(F.abs(F.col("distance") - F.col("pivot_distance")))
-            & within(_apart(F.col("sketch"), F.col("pivot_sketch")))
-        )
+        if step:
+            named = active.where(F.col("place") <= pivots).select("region", *(F.col(c).alias(f"pivot_{c}") for c in active.columns if c != "region"))
+            pairs = active.join(named, "region").where(
+                (F.col("place") > F.col("pivot_place"))
+                & (F.col("label") != F.col("pivot_label"))
+                & within(F.abs(F.col("distance") - F.col("pivot_distance")), "pivot_n")
+                & within(_apart(F.col("sketch"), F.col("pivot_sketch")), "pivot_n")
+            )
         pairs = stored(pairs.select("node", "pivot_node").distinct(), f"pairs-{step}")
         of_node = sifting.candidates(full, pairs, "node").dropDuplicates(["node"])
         of_pivot = sifting.candidates(full, pairs.select(F.col("pivot_node").alias("node")), "node").dropDuplicates(["node"])
