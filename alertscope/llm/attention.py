@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 CLASSES, WIDTH, WINDOW, CONTEXT = 64, 16, 32, 8
@@ -32,15 +34,25 @@ def initial(shares: np.ndarray) -> np.ndarray:
     return flat
 
 
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`x @ matrix` as one product over all windows."""
+    return (_rows(x) @ matrix).reshape(*x.shape[:-1], matrix.shape[1])
+
+
+def _rows(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
 def forward(model: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Log probabilities of each class at each place of the windows, and the steps between."""
     e = model["tokens"][inputs] + model["places"]
-    q, k, v = e @ model["query"], e @ model["key"], e @ model["value"]
+    q, k, v = (_times(e, model[name]) for name in ("query", "key", "value"))
     a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
-    np.exp(a - a.max(-1, keepdims=True), out=a)
+    a -= a.max(-1, keepdims=True)
+    np.exp(a, out=a)
     a /= a.sum(-1, keepdims=True)
     h = e + a @ v
-    z = h @ model["out"] + model["bias"]
+    z = _times(h, model["out"]) + model["bias"]
     z -= z.max(-1, keepdims=True)
     z -= np.log(np.exp(z).sum(-1, keepdims=True))
     return z, (e, q, k, v, a, h)
@@ -51,35 +63,38 @@ def gradient(model: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarr
     z, (e, q, k, v, a, h) = forward(model, inputs)
     flat = np.zeros(sum(m.size for m in model.values()), np.float32)
     g = views(flat)
-    counted = (targets >= 0)[..., None]
-    dz = np.exp(z)
-    np.put_along_axis(dz, np.maximum(targets, 0)[..., None], np.take_along_axis(dz, np.maximum(targets, 0)[..., None], -1) - 1, -1)
-    dz *= counted / max(1, counted.sum())
-    g["out"][:], g["bias"][:] = np.einsum("bwd,bwc->dc", h, dz, optimize=True), dz.sum((0, 1))
-    dh = dz @ model["out"].T
+    dz = np.exp(z, out=z)
+    target = targets.ravel()
+    counted = np.flatnonzero(target >= 0)
+    _rows(dz)[counted, target[counted]] -= 1
+    dz *= (targets >= 0)[..., None] / np.float32(max(1, len(counted)))
+    g["out"][:], g["bias"][:] = _rows(h).T @ _rows(dz), _rows(dz).sum(0)
+    dh = _times(dz, model["out"].T)
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
     ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
     de = dh.copy()
     for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name][:] = np.einsum("bwd,bwc->dc", e, d, optimize=True)
-        de += d @ model[name].T
-    np.add.at(g["tokens"], inputs, de)
+        g[name][:] = _rows(e).T @ _rows(d)
+        de += _times(d, model[name].T)
+    g["tokens"][:] = (inputs.ravel() == np.arange(CLASSES + 1)[:, None]).astype(np.float32) @ _rows(de)
     g["places"][:] = de.sum(0)
     return flat
 
 
 def train(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, passes: int = 3, batch: int = 64, rate: float = 0.01) -> np.ndarray:
-    """The model after `passes` over the windows (Adam, falling rate)."""
+    """The model after `passes` over all windows (Adam, falling rate)."""
     flat, first, second = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
     order = np.random.RandomState(11)
-    steps = passes * -(-len(inputs) // batch)
-    for step in range(steps):
-        chosen = order.randint(0, len(inputs), batch)
+    per_pass = -(-len(inputs) // batch)
+    for step in range(passes * per_pass):
+        if step % per_pass == 0:
+            lots = np.array_split(order.permutation(len(inputs)), per_pass)
+        chosen = lots[step % per_pass]
         g = gradient(views(flat), inputs[chosen], targets[chosen])
         first += 0.1 * (g - first)
         second += 0.01 * (g * g - second)
-        scale = rate * (1 - step / steps)
+        scale = rate * (1 - step / (passes * per_pass))
         flat -= scale * first / (1 - 0.9 ** (step + 1)) / (np.sqrt(second / (1 - 0.99 ** (step + 1))) + 1e-8)
     return flat
 
@@ -101,6 +116,24 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, within == 0, scored
 
 
+def examples(texts: Iterable[tuple[np.ndarray, np.ndarray]], lot: int = 4096) -> Iterator[np.ndarray]:
+    """Inputs and targets of all windows over all texts, in lots of `lot` to twice as many; fewer only if there are no more.
+
+    `texts` gives the classes of some texts one after the other and their
+    lengths. Each token is the target of one window.
+    """
+    held = np.zeros((2, 0, WINDOW), np.int8)
+    for classes, lengths in texts:
+        places, at_start, scored = windows(lengths)
+        inputs = np.where(at_start, START, classes[np.maximum(places - 1, 0)])
+        held = np.concatenate([held, np.stack([inputs, np.where(scored, classes[places], -1)]).astype(np.int8)], 1)
+        while held.shape[1] >= 2 * lot:
+            yield held[:, :lot]
+            held = held[:, lot:]
+    if held.shape[1]:
+        yield held
+
+
 def log_probabilities(flat: np.ndarray, classes: np.ndarray, lengths: np.ndarray, batch: int = 256) -> np.ndarray:
     """The natural log probability of each token's class, for texts of `lengths` tokens one after the other."""
     model, result = views(flat), np.zeros(len(classes), np.float32)
