@@ -7,23 +7,29 @@ passage of the benchmark; an item shorter than the window must occur whole.
 Words that no item contains end every match, so only stretches of known words
 that are long enough are streamed at all.
 
-The benchmark goes to every task, so it may have at most `MAX_ITEM_WORDS`
-words; split a larger one and combine the results.
+An automaton goes to every task, so a benchmark of over `PART_WORDS` words gets
+several, one after the other. Each gives the places of its passages, which are
+united per text before any word is counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.llm.textbytes import ALPHANUMERIC, Block, blocks, find_words
+from alertscope.llm.textbytes import ALPHANUMERIC, Block, Words, blocks, find_words
+from alertscope.sources.tables import new_run_dir
 
-MAX_ITEM_WORDS = 2_000_000
+PART_WORDS = 500_000
 
 RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("cleaned", pa.string())])
+RESULT_TYPE = "struct<n_words: bigint, n_hit: bigint, items: array<bigint>, cleaned: string>"
 
 
 class SuffixAutomaton:
@@ -112,10 +118,8 @@ class SuffixAutomaton:
         return items
 
 
-def _examine(block: Block, automaton: SuffixAutomaton, percent: int, clean: bool) -> list[dict]:
-    """RESULT of each text of a block."""
-    words = find_words(block, ALPHANUMERIC)
-    results = []
+def _passages(words: Words, automaton: SuffixAutomaton) -> tuple[np.ndarray, dict[int, set[int]]]:
+    """Whether each word of a block lies in a benchmark passage, and by text the items that its passages come from."""
     hit = np.zeros(len(words.hashes), bool)
     found: dict[int, set[int]] = {}
     if len(automaton.vocabulary) and len(hit):
@@ -131,6 +135,12 @@ def _examine(block: Block, automaton: SuffixAutomaton, percent: int, clean: bool
             items = automaton.stream(words.hashes[begin:end].tolist(), hit[begin:end])
             if items:
                 found.setdefault(text, set()).update(items)
+    return hit, found
+
+
+def _judge(block: Block, words: Words, hit: np.ndarray, found: dict[int, set[int]], percent: int, clean: bool) -> list[dict]:
+    """RESULT of each text of a block."""
+    results = []
     sums = np.concatenate([[0], np.cumsum(hit)])
     for text, (first, last) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
         n_hit, cleaned = int(sums[last] - sums[first]), None
@@ -151,17 +161,32 @@ def _cut(data: np.ndarray, hit: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return data[~gone]
 
 
-def index_items(benchmark: DataFrame, window: int = 13) -> SuffixAutomaton:
-    """The automaton of all items of `benchmark` (item_id, text). Items without an id or without words are left out."""
+def _parts(benchmark: DataFrame, window: int, part_words: int) -> Iterator[list[tuple[int, list[int]]]]:
+    """The items of `benchmark` and their words, in parts of about `part_words` words at most.
+
+    A longer item is split so that each run of `window` words is whole in one piece.
+    """
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("bigint"), "text").distinct()
-    items, total = [], 0
+    part, total = [], 0
     for item_id, text in rows.toLocalIterator():
         for block in blocks(pa.array([text])):
-            items.append((item_id, find_words(block, ALPHANUMERIC).hashes.tolist()))
-            total += len(items[-1][1])
-        if total > MAX_ITEM_WORDS:
-            raise ValueError(f"the benchmark has over {MAX_ITEM_WORDS} words; split it and combine the results")
-    return SuffixAutomaton(sorted(items), window)
+            words = find_words(block, ALPHANUMERIC).hashes
+            for begin in range(0, max(1, len(words) - window + 1), part_words):
+                piece = words[begin : begin + part_words + window - 1].tolist()
+                if part and total + len(piece) > part_words:
+                    yield part
+                    part, total = [], 0
+                part.append((item_id, piece))
+                total += len(piece)
+    yield part
+
+
+def index_items(benchmark: DataFrame, window: int = 13) -> SuffixAutomaton:
+    """One automaton of all items of `benchmark` (item_id, text), which must fit into each task; `examine_documents` takes any number.
+
+    Items without an id or without words are left out.
+    """
+    return SuffixAutomaton(sorted(chain.from_iterable(_parts(benchmark, window, PART_WORDS))), window)
 
 
 def examine(text: Column | str, automaton: SuffixAutomaton, percent: int = 5, clean: bool = False) -> Column:
@@ -175,9 +200,67 @@ def examine(text: Column | str, automaton: SuffixAutomaton, percent: int = 5, cl
     shared = SparkContext.getOrCreate().broadcast(automaton)
 
     def examined(texts: pa.Array) -> pa.Array:
-        return pa.array([row for block in blocks(texts) for row in _examine(block, shared.value, percent, clean)], RESULT)
+        results = []
+        for block in blocks(texts):
+            words = find_words(block, ALPHANUMERIC)
+            results += _judge(block, words, *_passages(words, shared.value), percent, clean)
+        return pa.array(results, RESULT)
+
+    return F.arrow_udf(examined, RESULT_TYPE)(text)
+
+
+def examine_documents(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, clean: bool = False, part_words: int = PART_WORDS) -> DataFrame:
+    """`docs` with what `examine` finds in their column text as benchmark_found, for a benchmark (item_id, text) of any size."""
+    parts = _parts(benchmark, window, part_words)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return docs.withColumn("benchmark_found", examine("text", SuffixAutomaton(sorted(first), window), percent, clean))
+
+    spark = docs.sparkSession
+    root = new_run_dir(spark, "benchmark-passages")
+    docs.withColumn("benchmark_row", F.monotonically_increasing_id()).write.parquet(f"{root}/docs")
+    docs = spark.read.parquet(f"{root}/docs")
+    for part in chain([first, second], parts):
+        shared = SparkContext.getOrCreate().broadcast(SuffixAutomaton(sorted(part), window))
+        _write_passages(docs.select("benchmark_row", "text"), shared, f"{root}/passages")
+        shared.destroy()
+    united = spark.read.parquet(f"{root}/passages").groupBy("benchmark_row").agg(
+        F.flatten(F.collect_list("edges")).alias("benchmark_edges"), F.flatten(F.collect_list("items")).alias("benchmark_items")
+    )
+
+    def judged(texts: pa.Array, edges: pa.Array, items: pa.Array) -> pa.Array:
+        results = []
+        for block in blocks(texts):
+            words = find_words(block, ALPHANUMERIC)
+            hit, found = np.zeros(len(words.hashes), bool), {}
+            for text in range(block.last - block.first):
+                places = edges[block.first + text].as_py() or []
+                for begin, end in zip(places[::2], places[1::2]):
+                    hit[words.bounds[text] + begin : words.bounds[text] + end] = True
+                found[text] = set(items[block.first + text].as_py() or [])
+            results += _judge(block, words, hit, found, percent, clean)
+        return pa.array(results, RESULT)
+
+    found = F.arrow_udf(judged, RESULT_TYPE)("text", "benchmark_edges", "benchmark_items")
+    return docs.join(united, "benchmark_row", "left").withColumn("benchmark_found", found).drop("benchmark_row", "benchmark_edges", "benchmark_items")
+
+
+def _write_passages(docs: DataFrame, shared: Broadcast[SuffixAutomaton], path: str) -> None:
+    """Add to `path` the passages of each text that has any: edges, the first word of each and the one after its last, and items."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for block in blocks(batch.column(1)):
+                words = find_words(block, ALPHANUMERIC)
+                hit, found = _passages(words, shared.value)
+                for text, items in found.items():
+                    own = np.concatenate([[False], hit[words.bounds[text] : words.bounds[text + 1]], [False]])
+                    rows.append((batch.column(0)[block.first + text].as_py(), np.flatnonzero(own[1:] != own[:-1]), sorted(items)))
+            kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], ["benchmark_row", "edges", "items"])
 
-    return F.arrow_udf(examined, "struct<n_words: bigint, n_hit: bigint, items: array<bigint>, cleaned: string>")(text)
+    docs.mapInArrow(find, "benchmark_row bigint, edges array<bigint>, items array<bigint>").write.mode("append").parquet(path)
 
 
 def contaminated(found: Column, percent: int = 5) -> Column:

@@ -74,8 +74,8 @@ def encoded_documents(spark: SparkSession, location: str, tokenizers: str | None
 
 def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from which items."""
-    automaton = contamination.index_items(table(spark, location, "benchmark"))
-    docs = table(spark, location, "documents").select("doc_id", contamination.examine("text", automaton).alias("found"))
+    docs = table(spark, location, "documents").select("doc_id", "text")
+    docs = contamination.examine_documents(docs, table(spark, location, "benchmark")).select("doc_id", F.col("benchmark_found").alias("found"))
     found = F.col("found")
     return docs.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("bigint").alias("n_items"),

@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    automaton = contamination.index_items(table(spark, location, "benchmark"))
-    return docs.where(~contamination.contaminated(contamination.examine("text", automaton)))
+    examined = contamination.examine_documents(docs, table(spark, location, "benchmark"))
+    return examined.where(~contamination.contaminated(F.col("benchmark_found"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
