@@ -1,7 +1,8 @@
 """Secrets in texts, found by reading assignments as source code and configuration write them.
 
 A lexer turns `name = "literal"`, `name: literal` and their variants into
-name-literal pairs. Names that get another name's value pass on its literal.
+name-literal pairs, also where a type, a subscript or further targets stand
+between them. Names that get another name's value pass on its literal.
 A literal is a secret if a name it reaches is sensitive and it looks random
 enough. Three fixed kinds are always reported besides: long values next to a
 secret's keyword, cloud access keys and long hexadecimal runs.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,11 +29,23 @@ _KEYWORD_VALUE = re.compile(
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
-_ASSIGNMENT = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s"',;(){}\[\]]+))""",
-    re.A,
+_SUBSCRIPTS = r"(?:\[[^\[\]\n]*(?:\[[^\[\]\n]*\][^\[\]\n]*)*\])*"
+_OPERATOR = r"[\x20\t]*(?::=|=>|[:=])[\x20\t]*"
+
+#: What gets a value: a name or quoted key with its subscripts, in some languages followed by its type.
+_TARGET = re.compile(rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*{_SUBSCRIPTS})["']?(?:\x20+(?:string|\[\]byte))?{_OPERATOR}""", re.A)
+
+#: A type, with its alternatives, or a further target between a target and its literal.
+_TYPE = rf"[A-Za-z_][\w.-]*(?:<[^<>=\n]*>)?{_SUBSCRIPTS}[?!]?"
+_BETWEEN = re.compile(rf"(?:&?(?:'\w+\x20+)?{_TYPE}(?:\x20*\|\x20*{_TYPE})*[\x20\t]*=(?!=)[\x20\t]*)+", re.A)
+
+_QUOTED = re.compile(
+    r"""(?:[rbuf]{1,2}(?=["']))?(?:\"{3}(?P<long>[^"]+)\"{3}|'{3}(?P<text>[^']+)'{3}"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)+|[^"\n]+)"|'(?P<single>(?:[^'\\\n]|\\.)+|[^'\n]+)')""",
+    re.I | re.A,
 )
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]+""")
+_REFERENCE = re.compile(rf"[A-Za-z_][\w.-]*{_SUBSCRIPTS}", re.A)
 
 #: Parts of names that mark a secret, and how strongly.
 SENSITIVE = {
@@ -62,19 +76,39 @@ def randomness(literal: str) -> float:
     return entropy * min(1.0, len(literal) / 12)
 
 
+def _literal(text: str, at: int, literals: dict[str, tuple[int, int]]) -> tuple[tuple[int, int], int] | None:
+    """The span of the quoted literal at `at`, or of the one that the name there stands for, and where reading goes on."""
+    if quoted := _QUOTED.match(text, at):
+        return quoted.span(quoted.lastgroup), quoted.end()
+    for pattern in (_REFERENCE, _BARE):
+        value = pattern.match(text, at)
+        if value and value[0] in literals:  # a constant handed on
+            return literals[value[0]], value.end()
+    return None
+
+
+def assignments(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Each target and the span of the literal that it gets."""
+    literals: dict[str, tuple[int, int]] = {}
+    at = 0
+    while target := _TARGET.search(text, at):
+        at = target.end()
+        value = _literal(text, at, literals) if text[at : at + 1] in "\"'" else None
+        if not value and (between := _BETWEEN.match(text, at)):
+            value = _literal(text, between.end(), literals)
+            if value and (":" not in text[target.end("name") : at] or name_weight(between[0])):
+                value = value[0], at  # what stands between is a target as well
+        value = value or _literal(text, at, literals)
+        if not value and (bare := _BARE.match(text, at)):
+            value = bare.span(), bare.end()
+        if value:
+            literals[target["name"]], at = value
+            yield target["name"], value[0]
+
+
 def assigned_secrets(text: str, least: float = 2.0) -> list[Span]:
     """Literals that reach a sensitive name, scored by the name's weight times the literal's randomness."""
-    literals: dict[str, tuple[int, int]] = {}
-    found = set()
-    for match in _ASSIGNMENT.finditer(text):
-        kind = match.lastgroup
-        span = match.span(kind)
-        if kind == "bare" and match[kind] in literals:  # a constant handed on
-            span = literals[match[kind]]
-        literals[match["name"]] = span
-        if name_weight(match["name"]) * randomness(text[slice(*span)]) >= least:
-            found.add(Span(span[0], 3, span[1]))
-    return sorted(found)
+    return sorted({Span(start, 3, end) for name, (start, end) in assignments(text) if name_weight(name) * randomness(text[start:end]) >= least})
 
 
 def secret_spans(text: str) -> list[Span]:
