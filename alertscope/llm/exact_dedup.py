@@ -113,10 +113,4 @@ def find_copies(docs: DataFrame, digest_chars: int = 32) -> DataFrame:
 
 def remove_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each group of equal texts, that of the smallest doc_id; columns as they are."""
-    found = find_copies(docs).where("group_size > 1")
-    root = new_run_dir(docs.sparkSession, "exact-dedup-kept")
-    found.groupBy("doc_id").agg(F.max("kept").alias("kept")).write.parquet(f"{root}/copies")
-    copies = docs.sparkSession.read.parquet(f"{root}/copies")
-    kept = copies.where("kept").select(F.col("doc_id").alias("__id"))
-    staying = sifting.candidates(docs, copies, "doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-    return sifting.without(docs, copies, "doc_id").unionByName(staying.dropDuplicates(["doc_id", "text"]))
+    return sifting.first_of_groups(docs, lambda rows: find_copies(rows).where("group_size > 1").withColumnRenamed("keep_id", "group"))

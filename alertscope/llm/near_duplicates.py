@@ -207,7 +207,4 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 def remove_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with the row of the smallest doc_id of each group of similar texts; columns as they are."""
-    found = find_near_copies(docs, words, percent).where("component_id is not null and not doc_id <=> component_id")
-    folder = new_run_dir(docs.sparkSession, "near-copies-dropped")
-    found.select("doc_id").distinct().write.parquet(folder)
-    return sifting.without(docs, docs.sparkSession.read.parquet(folder), "doc_id")
+    return sifting.first_of_groups(docs, lambda rows: find_near_copies(rows, words, percent).withColumnRenamed("component_id", "group"))

@@ -8,9 +8,13 @@ many keys all slots fill up and the plan becomes an ordinary shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertscope.sources.tables import new_run_dir
+
 SLOTS = 1 << 19
 
 _SLOT = "__slot"
@@ -40,3 +44,22 @@ def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     named = keys.select(F.col(key).alias("__key"))
     rest = candidates(rows, keys, key).join(named, F.col(key).eqNullSafe(F.col("__key")), "left_anti")
     return certainly_absent(rows, keys, key).unionByName(rest)
+
+
+def first_of_groups(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` with one row of each group, that of the smallest doc_id; columns as they are.
+
+    `find` gets each row's text under a doc_id of its own and returns doc_id
+    and group. So rows whose ids are NULL or repeated are told apart as well.
+    """
+    spark = docs.sparkSession
+    root = new_run_dir(spark, "first-of-groups")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    groups = find(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "group")
+    groups.join(rows.select("__row", "doc_id"), "__row").write.parquet(f"{root}/groups")
+    groups = spark.read.parquet(f"{root}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))
+    firsts = groups.groupBy("group").agg(first.alias("first")).select("first.__row")
+    groups.join(firsts, "__row", "left_anti").select("__row").write.parquet(f"{root}/dropped")
+    return without(rows, spark.read.parquet(f"{root}/dropped"), "__row").select(docs.columns)
