@@ -4,11 +4,6 @@ Each job takes a SparkSession and the folder that holds the tables
 (`<location>/<table>.parquet`), plus the report's own parameters, and returns
 the result DataFrame. Jobs with `as_of` default to the current wall-clock
 time of the session.
-
-When the folder also holds a committed unified alert table
-(`<location>/unified_alerts`, written by `unify_alert_feeds`), reports read it
-instead of conforming the raw feeds again; its `fecha` partitions let the
-rolling reports skip every day outside their window.
 """
 
 from __future__ import annotations
@@ -258,9 +253,8 @@ def future_dated_alerts(spark: SparkSession, location: str, as_of=None) -> DataF
 def feed_quality_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Per-feed defect counts, written as a committed snapshot table and returned as read back.
 
-    Without `output`, the report goes next to the data folder's unified table
-    (`<location>/feed_quality_report`) when there is one, else to a fresh
-    folder under the shared work folder.
+    `output` is usually a folder next to the unified table; without it, the
+    report goes to a fresh folder under the shared work folder.
     """
     report = quality.feed_quality_report(
         read_raw_feeds(spark, location, stored_country=True), read_attack_types(spark, location)
@@ -307,7 +301,7 @@ def multi_family_ips(spark: SparkSession, location: str) -> DataFrame:
 
 def unify_alert_feeds(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
     """Write the unified alert table (default: under the shared work folder) and return it."""
-    return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, UNIFIED_TABLE))
+    return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, "unified_alerts"))
 
 
 def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: str | None = None) -> DataFrame:

@@ -158,12 +158,16 @@ def test_streaming_report_keeps_only_recent_own_snapshots(spark, tmp_path):
     assert_same_rows(got, want)
 
 
-def test_jobs_read_a_table_kept_by_the_incremental_load(spark, tmp_path):
+def test_reports_read_the_table_kept_by_the_incremental_load(spark, tmp_path):
     src = data_dir("sf0.001")
-    folder = str(tmp_path / "folder")
-    _land(src, folder, 0, 1)
-    expected = rows_of(jobs.kpis(spark, folder, AS_OF))
-    incremental_alert_load(spark, folder, f"{folder}/{jobs.UNIFIED_TABLE}", str(tmp_path / "ckpt"))
-    plan = jobs.kpis(spark, folder, AS_OF)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<ts:timestamp_ntz" in plan  # the stored instant, not the raw hora text
-    assert rows_of(jobs.kpis(spark, folder, AS_OF)) == expected
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land(src, landing, 0, 2)
+    incremental_alert_load(spark, landing, table, str(tmp_path / "ckpt"))
+    _land(src, landing, 1, 2)  # landed, but not loaded yet
+
+    def reported(report):
+        records = jobs.unified_table_reports(spark, src, table, AS_OF).where(F.col("report") == report)
+        return [json.loads(r.record) for r in records.orderBy("pos").collect()]
+
+    (record,) = reported("kpis")
+    assert record["total_alertas"] == read_ingested_alerts(spark, table).count() < read_alerts(spark, src).count()
