@@ -87,7 +87,7 @@ def as_of_literal(as_of: str | dt.datetime | dt.date | None) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
-def _interval_micros(window: dt.timedelta | str | int) -> int:
+def interval_micros(window: dt.timedelta | str | int) -> int:
     if isinstance(window, dt.timedelta):
         return (window.days * 86_400 + window.seconds) * MICROS_PER_SECOND + window.microseconds
     if isinstance(window, int):
@@ -101,7 +101,7 @@ def _interval_micros(window: dt.timedelta | str | int) -> int:
 
 def rolling_cutoff(as_of: str | dt.datetime | None, window: dt.timedelta | str | int) -> Column:
     """`as_of` minus a duration (timedelta, text such as "24 hours", or whole hours)."""
-    return F.timestamp_add("MICROSECOND", F.lit(-_interval_micros(window)), as_of_literal(as_of))
+    return F.timestamp_add("MICROSECOND", F.lit(-interval_micros(window)), as_of_literal(as_of))
 
 
 def calendar_cutoff(as_of: str | dt.datetime | None, days: int) -> Column:

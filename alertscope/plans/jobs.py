@@ -19,14 +19,18 @@ from alertscope.plans import (
     breakdowns,
     building_blocks,
     campaigns,
+    cleaning,
     dashboard,
+    incidents,
     quality,
+    reconciliation,
     refresh,
     two_feed,
 )
 from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
 from alertscope.sources import conform_feed, read_alerts, read_attack_types, read_raw_feed, read_raw_feeds, unified
-from alertscope.sources.tables import new_run_dir, read_snapshot, write_snapshot
+from alertscope.sources.feeds import read_receipts
+from alertscope.sources.tables import latest_snapshot, new_run_dir, read_snapshot, write_snapshot
 from alertscope.streaming.ingest import read_ingested_alerts
 
 
@@ -304,6 +308,24 @@ def unify_alert_feeds(spark: SparkSession, location: str, table: str | None = No
     return unified.unify_alert_feeds(spark, location, table or new_run_dir(spark, "unified_alerts"))
 
 
+def stored_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """A stored unified table, whether it is replaced as a whole or kept by the streaming or incremental ingest."""
+    whole = latest_snapshot(spark, table)
+    return unified.read_unified_alerts(spark, table) if whole else read_ingested_alerts(spark, table)
+
+
+def load_reconciliation(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The stored unified table against the feeds that it was loaded from."""
+    return reconciliation.load_reconciliation(alerts_of(spark, location), stored_alerts(spark, table))
+
+
+def clean_alerts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write clean and quarantined alerts (default: under the shared work folder); return the clean ones."""
+    output = output or new_run_dir(spark, "clean_alerts")
+    cleaning.write_clean_alerts(read_raw_feeds(spark, location, stored_country=True), read_attack_types(spark, location), output)
+    return cleaning.read_clean_alerts(spark, output)
+
+
 def dashboard_refresh(spark: SparkSession, location: str, as_of=None, output: str | None = None) -> DataFrame:
     """Write the eight live reports as JSON (default: under the shared work folder); return the records."""
     return refresh.refresh_dashboard(
@@ -350,7 +372,7 @@ def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_arrival_monitor(spark: SparkSession, location: str, late_after_hours: float = 1.0) -> DataFrame:
-    return arrival.late_arrival_monitor(alerts_of(spark, location), late_after_hours)
+    return arrival.late_arrival_monitor(alerts_of(spark, location), read_receipts(spark, location), late_after_hours)
 
 
 def hot_source_share(spark: SparkSession, location: str) -> DataFrame:
@@ -363,3 +385,17 @@ def risk_level_by_family_and_day(spark: SparkSession, location: str) -> DataFram
 
 def campaign_summary(spark: SparkSession, location: str) -> DataFrame:
     return campaigns.campaign_summary(alerts_of(spark, location))
+
+
+# Incidents and attack waves ----------------------------------------------------
+
+def attack_incidents(spark: SparkSession, location: str, gap="1 hour") -> DataFrame:
+    return incidents.attack_incidents(alerts_of(spark, location), gap)
+
+
+def suspected_account_takeovers(spark: SparkSession, location: str, window="24 hours") -> DataFrame:
+    return incidents.suspected_account_takeovers(alerts_of(spark, location, ("fuerza_bruta", "login_sospechoso")), window)
+
+
+def volume_spikes(spark: SparkSession, location: str, factor: float = 2.0) -> DataFrame:
+    return incidents.volume_spikes(alerts_of(spark, location), factor)

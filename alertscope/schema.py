@@ -18,6 +18,9 @@ FEED_TABLES = {
 
 TYPES_TABLE = "tipos_ataques"
 
+# Collector's log of each family's deliveries.
+RECEIPT_TABLES = {family: f"recepcion_{family}" for family in FAMILIES}
+
 # Raw column that carries the source country in each feed; phishing reports none
 # (its codigo_pais column exists but the dashboard never reads it).
 COUNTRY_COLUMN = {
@@ -60,6 +63,13 @@ TYPES_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("recibido", T.TimestampNTZType()),
+    ]
+)
+
 # Canonical unified alert schema that every report reads.
 ALERT_SCHEMA = T.StructType(
     [

@@ -21,6 +21,8 @@ from alertscope.schema import (
     FAMILIES,
     FEED_TABLES,
     RAW_ALERT_COLUMNS,
+    RECEIPT_SCHEMA,
+    RECEIPT_TABLES,
     TYPES_SCHEMA,
     TYPES_TABLE,
     raw_feed_schema,
@@ -44,6 +46,12 @@ def read_attack_types(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(TYPES_SCHEMA).parquet(feed_path(location, TYPES_TABLE))
 
 
+def read_receipts(spark: SparkSession, location: str, families: Iterable[str] = FAMILIES) -> DataFrame:
+    """The collector's logs stacked: familia, id and received_at, one row per delivery of an alert."""
+    logs = (spark.read.schema(RECEIPT_SCHEMA).parquet(feed_path(location, RECEIPT_TABLES[f])).withColumn("familia", F.lit(f)) for f in families)
+    return reduce(DataFrame.unionByName, logs).select("familia", "id", F.col("recibido").alias("received_at"))
+
+
 def _country(raw: DataFrame, family: str):
     column = COUNTRY_COLUMN[family]
     return F.lit(None).cast("string") if column is None else F.col(column)

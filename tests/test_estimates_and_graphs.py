@@ -1,4 +1,4 @@
-"""Approximate figures against exact values, and graph and lateness results against brute force."""
+"""Approximate figures against exact values, and graph results against brute force."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertscope.operators.graph import connected_components
-from alertscope.plans import approximate, arrival, campaigns, jobs
+from alertscope.plans import approximate, campaigns, jobs
 from alertscope.sources import read_alerts
 from tests.conftest import data_dir, rows_of
 from tests.fixtures import write_feeds
@@ -117,32 +117,6 @@ def test_campaigns_on_real_feeds_match_union_find(spark):
     assert got == expected
 
 
-def test_lateness_matches_a_running_maximum(spark, tmp_path):
-    d = dt.date(2024, 3, 1)
-    # Arrival order is the id: id 4 arrives after id 3, which is 5 hours newer.
-    times = ["01:00:00", "02:00:00", "03:00:00", "08:00:00", "03:00:00", "09:00:00", "01:00:00", None]
-    rows = [("dos", i + 1, 3, d, t, "bajo", 1, "x", "ES") for i, t in enumerate(times)]
-    loc = write_feeds(spark, str(tmp_path / "late"), rows)
-    alerts = read_alerts(spark, loc)
-    for block, per_group in ((1, 1), (2, 2), (3, 1), (1000, 1000)):
-        got = {r[2]: round(r[4], 6) for r in rows_of(arrival.arrival_lateness(alerts, block, per_group))}
-        assert got == {1: 0.0, 2: 0.0, 3: 0.0, 4: 0.0, 5: 5.0, 6: 0.0, 7: 8.0}
-    report = rows_of(jobs.late_arrival_monitor(spark, loc))
-    assert [(r[2], r[3], r[4]) for r in report] == [(8, 7, 2)]
-
-
-def test_lateness_on_real_feed_matches_pandas(spark):
-    alerts = read_alerts(spark, data_dir("sf0.01")).where("familia = 'dos'")
-    got = arrival.arrival_lateness(alerts, block_size=50, blocks_per_group=7).toPandas()
-    pdf = alerts.where("id IS NOT NULL AND ts IS NOT NULL").select("id", "ts").toPandas()
-    pdf = pdf.sort_values("id", kind="stable").drop_duplicates("id")
-    pdf["mark"] = pdf["ts"].cummax().shift(1)
-    pdf["late"] = ((pdf["mark"] - pdf["ts"]).dt.total_seconds() / 3600.0).clip(lower=0).fillna(0.0)
-    merged = got.drop_duplicates("id").merge(pdf[["id", "late"]], on="id")
-    assert len(merged) == len(pdf)
-    assert (merged["lateness_h"] - merged["late"]).abs().max() < 1e-9
-
-
 def test_campaign_summary_matches_brute_force(spark):
     alerts = read_alerts(spark, data_dir("odd"))
     edges = alerts.where("ip IS NOT NULL AND ip <> '' AND id_cliente IS NOT NULL").select("ip", "id_cliente").distinct()
