@@ -154,12 +154,13 @@ def find_runs(words: np.ndarray) -> Runs:
         at, distance = at[fresh], distance[fresh]
         order = np.lexsort((at, distance))
         at, distance = at[order], distance[order]
-        # Neighbouring blocks that recur at the same distance belong to the same run.
-        head = np.ones(len(at), bool)
-        head[1:] = (distance[1:] != distance[:-1]) | (at[1:] != at[:-1] + size)
-        for start, period in zip(at[head].tolist(), distance[head].tolist()):
+        last, alike_to = 0, 0
+        for start, period in zip(at.tolist(), distance.tolist()):
+            if period == last and start + size <= alike_to:
+                continue  # in the same stretch as the block before
             low = start - _alike(words[:start][::-1], words[period : start + period][::-1])
-            high = start + _alike(words[start : len(words) - period], words[start + period :]) + period
+            alike_to, last = start + _alike(words[start : len(words) - period], words[start + period :]), period
+            high = alike_to + period
             if high - low >= max(LEAST_WORDS, LEAST_ROUNDS * period):
                 found[low, high] = min(period, found.get((low, high), period))
         runs = np.array(sorted((low, period, high) for (low, high), period in found.items()), np.int64).reshape(-1, 3)

@@ -60,6 +60,16 @@ def test_runs_match_a_search_of_every_period(spark, seed):
         assert tuple(found[i]) == expected, text
 
 
+def test_runs_next_to_words_that_share_a_number():
+    """Words 255 apart look alike to the transform; a false recurrence must not hide the true one beside it."""
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        size, period = int(rng.integers(100, 400)), int(rng.integers(1, 60))
+        words = np.resize(rng.choice([1, 2, 256, 257, 511, 512, 3], period), size)
+        words[: size // 4] = rng.choice([1, 256, 511], size // 4)
+        assert list(zip(*(part.tolist() for part in periodicity.find_runs(words)))) == [(s, s + n, p) for s, n, p in all_runs(words.tolist())]
+
+
 def test_recurrences_are_exact_at_every_scale():
     rng = np.random.default_rng(1)
     for size in (8, 64, 1024):
