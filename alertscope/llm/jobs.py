@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm import contamination, exact_dedup, language_model, near_duplicates, pieces, quality, secrets, warc
+from alertscope.llm import contamination, embedding_groups, exact_dedup, language_model, near_duplicates, pieces, quality, secrets, warc
 
 #: Least quality score of a document worth training on.
 GOOD = 0.7
@@ -92,3 +92,8 @@ def near_copies(spark: SparkSession, location: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """How probable each document is, given four fifths of all documents."""
     return language_model.score_documents(table(spark, location, "documents"), piece_model(tokenizers))
+
+
+def near_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way, within each label."""
+    return embedding_groups.group_embeddings(table(spark, location, "embeddings"))
