@@ -22,9 +22,13 @@ from alertscope.plans import (
     cleaning,
     dashboard,
     incidents,
+    networks,
+    periods,
     quality,
     reconciliation,
     refresh,
+    sequences,
+    templates,
     two_feed,
 )
 from alertscope.schema import FAMILIES, GEO_FAMILIES, TWO_FEED_FAMILIES
@@ -399,3 +403,22 @@ def suspected_account_takeovers(spark: SparkSession, location: str, window="24 h
 
 def volume_spikes(spark: SparkSession, location: str, factor: float = 2.0) -> DataFrame:
     return incidents.volume_spikes(alerts_of(spark, location), factor)
+
+
+def attacking_networks(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:
+    return networks.attacking_networks(alerts_of(spark, location), share)
+
+
+def attack_sequences(spark: SparkSession, location: str, gap="1 hour", support: float = 0.01) -> DataFrame:
+    return sequences.attack_sequences(alerts_of(spark, location), gap, support)
+
+
+def alert_message_templates(spark: SparkSession, location: str, similarity: float = 0.7) -> DataFrame:
+    return templates.alert_message_templates(read_raw_feeds(spark, location), similarity)
+
+
+def customers_in_any_period(spark: SparkSession, location: str, asked=None, table: str | None = None) -> DataFrame:
+    """Store daily customer summaries (default: under the shared work folder) and answer periods from them."""
+    table = table or new_run_dir(spark, "customer_summaries")
+    periods.add_customer_summaries(alerts_of(spark, location), table)
+    return periods.customers_in_any_period(spark, table, asked)
