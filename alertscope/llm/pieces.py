@@ -30,8 +30,9 @@ SPACE = "▁"
 #: Piece types and model type in the model file's schema.
 NORMAL, BYTE, BPE = 1, 6, 2
 
-#: Units and piece pairs that one process remembers.
-REMEMBERED = 1_000_000
+#: Units and piece pairs that one process remembers. Of the units, those said again lately stay.
+#: Processes go on to work for other stages, so this memory isn't free again after encoding.
+REMEMBERED_UNITS, REMEMBERED_PAIRS = 600_000, 300_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -89,8 +90,9 @@ class PieceModel:
         self.shorter = {
             piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.automaton), 1) for piece in self.ranks if len(piece) > 1
         }
-        self.fits = lru_cache(REMEMBERED)(lambda a, b: self.merged(a + b) == (a, b))
+        self.fits = lru_cache(REMEMBERED_PAIRS)(lambda a, b: self.merged(a + b) == (a, b))
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # what was known when `known` was last full
 
     def _add(self, fields: dict) -> None:
         text, kind, number = fields[1].decode(), fields.get(3, NORMAL), len(self.pieces)
@@ -140,7 +142,7 @@ class PieceModel:
 
     def unit_ids(self, unit: str) -> bytes:
         """The ids, as 32-bit integers, of a space and the text `unit`."""
-        ids = self.known.get(unit)
+        ids = self.known.get(unit) or self.earlier.get(unit)
         if ids is None:
             numbers, own = [], self.ids
             for piece in self.split(SPACE + unit):
@@ -148,11 +150,11 @@ class PieceModel:
                     numbers.append(own[piece])
                 else:
                     numbers += [self.byte_ids[b] for b in piece.encode()]
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
             ids = array("i", numbers).tobytes()
-            if len(unit) < 64:
-                self.known[unit] = ids
+        if len(self.known) >= REMEMBERED_UNITS // 2:
+            self.known, self.earlier = {}, self.known
+        if len(unit) < 64:
+            self.known[unit] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -162,7 +164,7 @@ class PieceModel:
         text = text.replace(" ", SPACE)
         # Each unit follows one space; further spaces belong to the unit, as pieces may join them.
         units = re.findall(f"{SPACE}({SPACE}*[^{SPACE}]*)", SPACE + text) if SPACE * 2 in SPACE + text else text.split(SPACE)
-        known = self.known
+        known = self.known  # replaced by a new one when full, so some units of this text may be looked up again
         return b"".join([known.get(unit) or self.unit_ids(unit) for unit in units])
 
 

@@ -23,6 +23,9 @@ from alertscope.llm.textbytes import Block, blocks, word_hashes
 TRIGRAMS = 1 << 11
 FEATURES = TRIGRAMS + 1
 
+#: Texts counted together; each takes a row of FEATURES numbers, however short it is.
+TOGETHER = 256
+
 #: Labelled texts to learn from, and so to collect, broadcast and compare with.
 MAX_TEXTS = 4000
 
@@ -55,7 +58,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _packed_counts(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for block in blocks(texts) for row in _unit(feature_counts(block)).astype(np.float16)], pa.binary())
+    return pa.array([row.tobytes() for block in blocks(texts, most=TOGETHER) for row in _unit(feature_counts(block)).astype(np.float16)], pa.binary())
 
 
 def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS, dimensions: int = 96) -> Voters:
@@ -96,7 +99,7 @@ def quality_score(text: Column | str, voters: Voters, neighbours: int = 7) -> Co
     shared = SparkContext.getOrCreate().broadcast(voters)
 
     def score(texts: pa.Array) -> pa.Array:
-        found = [votes(feature_counts(block), shared.value, neighbours) for block in blocks(texts)]
+        found = [votes(feature_counts(block), shared.value, neighbours) for block in blocks(texts, most=TOGETHER)]
         return pa.array(np.concatenate([*found, np.zeros(0)]).astype(np.float64))
 
     return F.arrow_udf(score, "double")(text)

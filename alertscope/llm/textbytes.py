@@ -39,15 +39,15 @@ class Block(NamedTuple):
     bounds: np.ndarray
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Consecutive texts in blocks of about `block_bytes`; a longer text is a block of its own. NULL counts as empty."""
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """Consecutive texts in blocks of about `block_bytes` and at most `most` texts; a longer text is a block of its own. NULL counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
-        last = min(last, len(texts))
+        last = min(last, len(texts), first + (most or len(texts)))
         yield Block(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
