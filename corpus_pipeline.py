@@ -17,8 +17,20 @@ from alertscope.llm.jobs import GOOD, piece_model, table
 from alertscope.sources.tables import new_run_dir
 
 
+#: Documents sent to a Python worker at once. Spark's usual 10,000 would take hundreds of MB in each worker.
+TOGETHER = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Send fewer documents at once from now on, unless the session was started with a number of its own."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not spark.sparkContext.getConf().contains(setting):
+        spark.conf.set(setting, str(TOGETHER))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that resemble those labelled as good; empty texts are judged like any other."""
+    in_small_batches(spark)
     voters = quality.fit(quality.training_rows(docs, table(spark, location, "labels")))
     return docs.where(quality.quality_score("text", voters) >= GOOD)
 
@@ -30,17 +42,24 @@ def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of similar texts."""
+    in_small_batches(spark)
     return near_duplicates.remove_near_copies(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
+    in_small_batches(spark)
+    columns = docs.columns
+    # A column of the documents may be called like the one that is added.
+    docs = docs.withColumnsRenamed({"benchmark_found": "__benchmark_found"})
     examined = contamination.examine_documents(docs, table(spark, location, "benchmark"))
-    return examined.where(~contamination.contaminated(F.col("benchmark_found"))).select(docs.columns)
+    kept = examined.where(~contamination.contaminated(F.col("benchmark_found"))).drop("benchmark_found")
+    return kept.withColumnsRenamed({"__benchmark_found": "benchmark_found"}).select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each document's subword ids: doc_id, ids, n_tokens, and whether decoding them gives the text back."""
+    in_small_batches(spark)
     model = piece_model()
     codes = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.piece_ids("text", model).alias("ids"))
     return codes.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (pieces.piece_text("ids", model) == F.col("text")).alias("restorable"))
