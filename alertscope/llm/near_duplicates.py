@@ -40,10 +40,8 @@ FREQUENT = 1 << 17
 SHARED = 8
 
 #: Bits of a set's sketch: each says whether an odd number of the set's shingles fall on it.
-BITS = 1024
-
-#: Bits of the folded sketch that a text takes along into each of its regions.
-FOLDED = 256
+#: A text takes its sketch along into each of its regions, so its size decides how much those take.
+BITS = 512
 
 #: How many times more pivots each round has.
 GROWTH = 32
@@ -110,15 +108,9 @@ def _repeated(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(count, "shingle bigint, count bigint")
 
 
-def _apart(a: Column, b: Column, bits: int = FOLDED) -> Column:
+def _apart(a: Column, b: Column) -> Column:
     """In how many bits two sketches differ: no more than the shingles that are in one set only."""
-    return reduce(operator.add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)))
-
-
-def _folded(sketch: Column) -> Column:
-    """The sketch that fewer bits would have given, in which two sets are never further apart."""
-    words = FOLDED // 64
-    return F.array(*(reduce(Column.bitwiseXOR, (sketch[j] for j in range(i, BITS // 64, words))) for i in range(words)))
+    return reduce(operator.add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)))
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -163,7 +155,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     full = stored(sifting.candidates(full, wanted, "node"), "sets")
 
     central = Window.partitionBy("region").orderBy(F.desc("regions"), "node")
-    active = members.select("region", "node").join(wanted.select("node", "n", "regions", _folded(F.col("sketch")).alias("sketch")), "node")
+    active = members.select("region", "node").join(wanted.drop("doc_id"), "node")
     active = active.withColumn("place", F.row_number().over(central)).withColumn("distance", _apart(F.col("sketch"), F.first("sketch").over(central)))
     active = active.withColumns({"first": F.first("node").over(central), "first_n": F.first("n").over(central), "label": F.col("node")})
     active = stored(active.select("region", "place", "node", "n", "sketch", "distance", "label", "first", "first_n"), "regions-0")
@@ -176,13 +168,6 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     pairs = active.where((F.col("place") > 1) & within(F.col("distance"), "first_n")).select("node", F.col("first").alias("pivot_node"))
     active = active.drop("first", "first_n")
 
-    def close(pairs: DataFrame) -> DataFrame:
-        """The pairs that their whole sketches don't rule out."""
-        one = wanted.select("node", "n", "sketch")
-        other = wanted.select(F.col("node").alias("pivot_node"), F.col("n").alias("pivot_n"), F.col("sketch").alias("pivot_sketch"))
-        met = pairs.select("node", "pivot_node").distinct().join(one, "node").join(other, "pivot_node")
-        return met.where(within(_apart(F.col("sketch"), F.col("pivot_sketch"), BITS), "pivot_n")).select("node", "pivot_node")
-
     links = labels = None
     step, pivots = 0, 1
     while not active.isEmpty():
@@ -194,7 +179,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                 & within(F.abs(F.col("distance") - F.col("pivot_distance")), "pivot_n")
                 & within(_apart(F.col("sketch"), F.col("pivot_sketch")), "pivot_n")
             )
-        pairs = stored(close(pairs), f"pairs-{step}")
+        pairs = stored(pairs.select("node", "pivot_node").distinct(), f"pairs-{step}")
         of_node = sifting.candidates(full, pairs, "node").dropDuplicates(["node"])
         of_pivot = sifting.candidates(full, pairs.select(F.col("pivot_node").alias("node")), "node").dropDuplicates(["node"])
         of_pivot = of_pivot.select(F.col("node").alias("pivot_node"), F.col("shingles").alias("others"))
