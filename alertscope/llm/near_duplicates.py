@@ -40,8 +40,7 @@ FREQUENT = 1 << 17
 SHARED = 8
 
 #: Bits of a set's sketch: each says whether an odd number of the set's shingles fall on it.
-#: A text takes its sketch along into each of its regions, so its size decides how much those take.
-BITS = 512
+BITS = 1024
 
 #: How many times more pivots each round has.
 GROWTH = 32
