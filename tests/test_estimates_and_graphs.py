@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertscope.operators.graph import connected_components
-from alertscope.plans import approximate, campaigns, jobs
+from alertscope.plans import campaigns, jobs
 from alertscope.sources import read_alerts
 from tests.conftest import data_dir, rows_of
 from tests.fixtures import write_feeds

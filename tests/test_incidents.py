@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from alertscope.functions.text import without_accents
 from alertscope.plans import arrival, cleaning, incidents, jobs, reconciliation
-from alertscope.schema import ALERT_COLUMNS, ALERT_SCHEMA, FAMILIES, RAW_ALERT_COLUMNS
+from alertscope.schema import ALERT_SCHEMA, FAMILIES, RAW_ALERT_COLUMNS
 from alertscope.sources import read_attack_types, read_raw_feeds
 from alertscope.sources.feeds import read_receipts
 from tests.conftest import assert_same_rows, data_dir, rows_of
