@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertscope.functions import hour_start, risk_label, risk_score
+from alertscope.functions import hour_start, mean_or_zero, risk_label, risk_score
 from alertscope.operators import with_known_ip
 
 # Relative standard deviation of the distinct-count sketches: 1% (about 2**14
@@ -89,3 +89,14 @@ def approx_hourly_volume_quantiles(alerts: DataFrame, accuracy: int = QUANTILE_A
         )
         .orderBy("familia")
     )
+
+
+def sampled_risk_level(alerts: DataFrame, fraction: float = 0.05, seed: int | None = None) -> DataFrame:
+    """Overall risk level from a random sample: sampled (scored alerts in it), their mean_score_est and nivel_riesgo.
+
+    Every alert is drawn with the same chance, whatever its values. Without a
+    scored alert in the sample, the mean is 0 and the label the lowest.
+    """
+    sample = alerts.select(risk_score("riesgo").alias("score")).sample(fraction, seed=seed)
+    means = sample.agg(F.count("score").alias("sampled"), mean_or_zero(F.avg("score")).alias("mean_score_est"))
+    return means.select("sampled", "mean_score_est", risk_label("mean_score_est").alias("nivel_riesgo"))

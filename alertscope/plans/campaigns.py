@@ -7,10 +7,11 @@ customer id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertscope.operators.graph import connected_components
+from alertscope.sources.feeds import ALERTS_CTE_SQL
 
 
 def attacker_client_campaigns(alerts: DataFrame) -> DataFrame:
@@ -65,3 +66,52 @@ def campaign_summary(alerts: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("alerts"), "campaign")
     )
+
+
+def coordinated_sources(alerts: DataFrame, similarity: float = 0.8, min_customers: int = 3) -> DataFrame:
+    """Pairs of addresses that attack nearly the same customers, a sign of one botnet.
+
+    Columns: ip_a, ip_b (the smaller text first), shared and combined (customers
+    that both, or at least one, have alerts of), similarity (their ratio, at
+    least the given one). Both addresses have at least `min_customers`.
+
+    Customers are ranked from the least to the most attacked. Two similar
+    addresses must share one of their first few customers, few enough that the
+    rest alone couldn't make them similar. So only addresses that meet there
+    are compared, and busy customers hardly ever bring any together.
+    """
+    links = alerts.where((F.col("ip") != "") & F.col("id_cliente").isNotNull()).select("ip", "id_cliente").distinct()
+    sizes = links.groupBy("ip").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_customers)
+    links = links.join(sizes, "ip")
+    attackers = links.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("attackers"))
+    rarest_first = Window.partitionBy("ip").orderBy("attackers", "id_cliente")
+    ranked = links.join(attackers, "id_cliente").withColumn("rank", F.row_number().over(rarest_first))
+
+    # The small allowance keeps rounding from losing a pair at the limit.
+    least = lambda number: F.ceil(number - 1e-6)
+    leading = ranked.where(F.col("rank") <= F.col("size") - least(similarity * F.col("size")) + 1)
+    side = lambda rows, s: rows.select("id_cliente", *(F.col(c).alias(f"{c}_{s}") for c in ("ip", "size", "rank")))
+    needed = least((F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)))
+    # What both can share if this is the first customer they have in common.
+    possible = 1 + F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
+    met = side(leading, "a").join(side(leading, "b"), "id_cliente").where((F.col("ip_a") < F.col("ip_b")) & (possible >= needed))
+    pairs = met.select("ip_a", "ip_b", "size_a", "size_b").distinct()
+
+    both = pairs.join(links.select(F.col("ip").alias("ip_a"), "id_cliente"), "ip_a").join(links.select(F.col("ip").alias("ip_b"), "id_cliente"), ["ip_b", "id_cliente"])
+    counted = both.groupBy("ip_a", "ip_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+    counted = counted.withColumn("combined", F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return counted.select("ip_a", "ip_b", "shared", "combined", (F.col("shared") / F.col("combined")).alias("similarity")).where(F.col("similarity") >= similarity)
+
+
+COORDINATED_SOURCES_SQL = ALERTS_CTE_SQL + """, links AS (
+    SELECT DISTINCT ip, id_cliente FROM alerts WHERE ip <> '' AND id_cliente IS NOT NULL
+), sizes AS (
+    SELECT ip, count(*) AS size FROM links GROUP BY ip HAVING count(*) >= 3
+), pairs AS (
+    SELECT a.ip AS ip_a, b.ip AS ip_b, count(*) AS shared
+    FROM links a JOIN links b ON a.id_cliente = b.id_cliente AND a.ip < b.ip GROUP BY ALL
+)
+SELECT ip_a, ip_b, shared, a.size + b.size - shared AS combined, shared / (a.size + b.size - shared) AS similarity
+FROM pairs JOIN sizes a ON a.ip = ip_a JOIN sizes b ON b.ip = ip_b
+WHERE 10 * shared >= 8 * (a.size + b.size - shared)
+"""

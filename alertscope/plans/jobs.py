@@ -21,8 +21,10 @@ from alertscope.plans import (
     campaigns,
     cleaning,
     dashboard,
+    forecast,
     incidents,
     networks,
+    origins,
     periods,
     quality,
     reconciliation,
@@ -323,6 +325,16 @@ def load_reconciliation(spark: SparkSession, location: str, table: str) -> DataF
     return reconciliation.load_reconciliation(alerts_of(spark, location), stored_alerts(spark, table))
 
 
+def repair_unified_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Correct the dates on which the unified table at `table` differs from the feeds; return what was corrected.
+
+    The table is one that `unify_alert_feeds` wrote. One that the streaming or
+    incremental ingest keeps has no snapshots and is refused.
+    """
+    alerts = alerts_of(spark, location)
+    return unified.correct_unified_alerts(alerts, reconciliation.corrections(alerts, unified.read_unified_alerts(spark, table)), table)
+
+
 def clean_alerts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write clean and quarantined alerts (default: under the shared work folder); return the clean ones."""
     output = output or new_run_dir(spark, "clean_alerts")
@@ -371,6 +383,10 @@ def approx_hourly_volume_quantiles(spark: SparkSession, location: str) -> DataFr
     return approximate.approx_hourly_volume_quantiles(alerts_of(spark, location))
 
 
+def sampled_risk_level(spark: SparkSession, location: str, fraction: float = 0.05) -> DataFrame:
+    return approximate.sampled_risk_level(alerts_of(spark, location), fraction)
+
+
 def attacker_client_campaigns(spark: SparkSession, location: str) -> DataFrame:
     return campaigns.attacker_client_campaigns(alerts_of(spark, location))
 
@@ -405,6 +421,18 @@ def volume_spikes(spark: SparkSession, location: str, factor: float = 2.0) -> Da
     return incidents.volume_spikes(alerts_of(spark, location), factor)
 
 
+def attack_forecast(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return forecast.attack_forecast(alerts_of(spark, location), as_of)
+
+
+def alerts_with_inferred_country(spark: SparkSession, location: str) -> DataFrame:
+    return origins.alerts_with_inferred_country(read_raw_feeds(spark, location, stored_country=True))
+
+
+def coordinated_sources(spark: SparkSession, location: str, similarity: float = 0.8, min_customers: int = 3) -> DataFrame:
+    return campaigns.coordinated_sources(alerts_of(spark, location), similarity, min_customers)
+
+
 def attacking_networks(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:
     return networks.attacking_networks(alerts_of(spark, location), share)
 

@@ -33,6 +33,16 @@ def load_reconciliation(feeds: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def corrections(feeds: DataFrame, stored: DataFrame) -> DataFrame:
+    """What makes `stored` equal to `feeds`, per family and date where they differ.
+
+    Columns: familia, fecha, added (rows that the table lacks), removed (rows
+    that it holds beyond the feed's), table_rows (its rows afterwards).
+    """
+    differing = load_reconciliation(feeds, stored).where("missing > 0 or surplus > 0")
+    return differing.select("familia", "fecha", F.col("missing").alias("added"), F.col("surplus").alias("removed"), F.col("feed_rows").alias("table_rows"))
+
+
 # What it returns after a complete load.
 COMPLETE_LOAD_SQL = ALERTS_CTE_SQL + """
 SELECT familia, fecha, count(*) AS feed_rows, count(*) AS table_rows, 0 AS missing, 0 AS surplus
