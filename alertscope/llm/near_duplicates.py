@@ -146,26 +146,31 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     by_size = Window.partitionBy("region").orderBy("n", "node")
     alike = lambda a, b: F.coalesce(100 * a >= percent * b, F.lit(False))
     met = alike(F.lag("n").over(by_size), F.col("n")) | alike(F.col("n"), F.lead("n").over(by_size))
-    members = stored(members.select("*", met.alias("met")).where("met").drop("met"), "members")
+    members = members.select("*", met.alias("met")).where("met").drop("met")
     enough = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100 - 1e-9))
-    meeting = members.groupBy("node", "n").agg(F.count("*").alias("regions")).where(F.col("regions") >= enough)
-    wanted = stored(meeting.join(nodes("sketch", "doc_id"), "node"), "wanted")
+    members = members.withColumn("regions", F.count("*").over(Window.partitionBy("node"))).where(F.col("regions") >= enough)
+    members = stored(members, "members")
+    wanted = stored(members.select("node", "n").distinct().join(nodes("sketch", "doc_id"), "node"), "wanted")
     full = sifting.candidates(docs, wanted, "doc_id").select(shingle_sets("text", words).alias("s")).select("s.node", "s.shingles")
     full = stored(sifting.candidates(full, wanted, "node"), "sets")
 
     central = Window.partitionBy("region").orderBy(F.desc("regions"), "node")
-    active = members.select("region", "node").join(wanted.drop("doc_id"), "node")
-    active = active.withColumn("place", F.row_number().over(central)).withColumn("distance", _apart(F.col("sketch"), F.first("sketch").over(central)))
-    active = active.withColumns({"first": F.first("node").over(central), "first_n": F.first("n").over(central), "label": F.col("node")})
-    active = stored(active.select("region", "place", "node", "n", "sketch", "distance", "label", "first", "first_n"), "regions-0")
+    active = members.select("region", "node", F.row_number().over(central).alias("place"), F.first("node").over(central).alias("first"))
+    active = stored(active.withColumn("label", F.col("node")), "regions-0")
+
+    # A text meets the same first pivot in most of its regions, so they are compared once, and only then do sketches enter the regions.
+    sketched = wanted.select("node", "n", "sketch")
+    firsts = sketched.select(F.col("node").alias("first"), F.col("n").alias("first_n"), F.col("sketch").alias("first_sketch"))
+    met = active.where("place > 1").select("node", "first").repartition("node").distinct()
+    met = met.join(sketched, "node").join(firsts, "first").withColumn("distance", _apart(F.col("sketch"), F.col("first_sketch")))
+    met = stored(met.drop("first_sketch"), "distances")
 
     def within(distance: Column, other_n: str) -> Column:
         # Of two sets with so much in common, this many shingles at most are in one only.
         return (100 + percent) * distance <= (100 - percent) * (F.col("n") + F.col(other_n))
 
     # The distances to the first pivots are known already; later ones have to meet their region.
-    pairs = active.where((F.col("place") > 1) & within(F.col("distance"), "first_n")).select("node", F.col("first").alias("pivot_node"))
-    active = active.drop("first", "first_n")
+    pairs = met.where(within(F.col("distance"), "first_n")).select("node", F.col("first").alias("pivot_node"))
 
     links = labels = None
     step, pivots = 0, 1
@@ -192,8 +197,11 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         # Pivots are done with their region. It goes on if it has texts that aren't known to belong together.
         left = active.where(F.col("place") > pivots).drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         undecided = left.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        left = left.join(undecided.select("region"), "region", "left_semi")
+        if not step:
+            left = left.join(met, ["node", "first"]).drop("first", "first_n")
         step, pivots = step + 1, pivots * GROWTH
-        active = stored(left.join(undecided.select("region"), "region", "left_semi").select(*active.columns), f"regions-{step}")
+        active = stored(left, f"regions-{step}")
 
     if labels is None:
         labels = spark.createDataFrame([], "node bigint, label bigint")
