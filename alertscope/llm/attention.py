@@ -1,4 +1,9 @@
-"""A small causal self-attention model in numpy: one layer over windows of class numbers."""
+"""A small causal self-attention model in numpy: one layer over windows of class numbers.
+
+Exponentials take most of such a model's time. In their place stands a curve
+that meets 2**x at whole x and is straight between them. What it gives is
+divided by its sum as usual, so probabilities still add up to 1.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +20,24 @@ _SHAPES = {
     "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,),
 }
 
-#: No token sees what comes after it.
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: 1 where a token may look: at itself and at what comes before it.
+_SEEN = np.tri(WINDOW, dtype=np.float32)
+
+_SCALE = np.float32(WIDTH**-0.5)
+
+#: A 32-bit float read as a whole number grows by _OCTAVE whenever the float doubles; _ONE is that of 1.0.
+_OCTAVE, _ONE = np.float32(1 << 23), np.float32(127 << 23)
+
+#: Logits are held within this, so that nothing overflows or vanishes.
+_LIMIT = 40
+
+
+def _grown(x: np.ndarray) -> np.ndarray:
+    """About e**x, up to 6 percent more; overwrites `x`."""
+    np.clip(x, -_LIMIT, _LIMIT, out=x)
+    x *= _OCTAVE / np.float32(np.log(2))
+    x += _ONE
+    return x.astype(np.int32).view(np.float32)
 
 
 def views(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -43,46 +64,61 @@ def _rows(x: np.ndarray) -> np.ndarray:
     return x.reshape(-1, x.shape[-1])
 
 
-def forward(model: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Log probabilities of each class at each place of the windows, and the steps between."""
-    e = model["tokens"][inputs] + model["places"]
-    q, k, v = (_times(e, model[name]) for name in ("query", "key", "value"))
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
-    a -= a.max(-1, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(-1, keepdims=True)
-    h = e + a @ v
-    z = _times(h, model["out"]) + model["bias"]
-    z -= z.max(-1, keepdims=True)
-    z -= np.log(np.exp(z).sum(-1, keepdims=True))
-    return z, (e, q, k, v, a, h)
+def _attend(model: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Embeddings, queries, keys, values, unscaled attention, its sums, and what each place takes from the others."""
+    e = np.take(model["tokens"], inputs, 0) + model["places"]
+    q, k, v = _times(e, model["query"] * _SCALE), _times(e, model["key"]), _times(e, model["value"])
+    a = _grown(q @ k.transpose(0, 2, 1))
+    a *= _SEEN
+    taken = a @ np.concatenate([v, np.ones_like(v[..., :1])], -1)  # the last column sums the attention
+    return e, q, k, v, a, taken[..., -1:], taken[..., :-1] / taken[..., -1:]
+
+
+def _odds(model: dict[str, np.ndarray], h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's odds for rows of hidden values, and their sums; the quotient is the probability."""
+    p = h @ model["out"]
+    p += model["bias"]
+    p = _grown(p)
+    return p, p @ np.ones(CLASSES, np.float32)
+
+
+def scores(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural log probabilities of the targets of 0 or more, window by window; others are not computed."""
+    model = views(flat)
+    e, *_, taken = _attend(model, inputs)
+    counted = np.flatnonzero(targets.ravel() >= 0)
+    p, sums = _odds(model, _rows(e + taken)[counted])
+    return np.log(p[np.arange(len(counted)), targets.ravel()[counted]] / sums)
 
 
 def gradient(model: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Gradient of the mean negative log probability; targets below 0 don't count."""
-    z, (e, q, k, v, a, h) = forward(model, inputs)
+    e, q, k, v, a, seen, taken = _attend(model, inputs)
     flat = np.zeros(sum(m.size for m in model.values()), np.float32)
     g = views(flat)
-    dz = np.exp(z, out=z)
-    target = targets.ravel()
+    h, target = _rows(e + taken), targets.ravel()
+    p, sums = _odds(model, h)
     counted = np.flatnonzero(target >= 0)
-    _rows(dz)[counted, target[counted]] -= 1
-    dz *= (targets >= 0)[..., None] / np.float32(max(1, len(counted)))
-    g["out"][:], g["bias"][:] = _rows(h).T @ _rows(dz), _rows(dz).sum(0)
-    dh = _times(dz, model["out"].T)
-    da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    de = dh.copy()
-    for name, d in (("query", dq), ("key", dk), ("value", dv)):
+    p[counted, target[counted]] -= sums[counted]
+    # Rows are scaled where they are narrow, not among all classes or places.
+    weight = ((target >= 0) / (sums * max(1, len(counted)))).astype(np.float32)
+    g["out"][:], g["bias"][:] = (h * weight[:, None]).T @ p, weight @ p
+    dh = (p @ model["out"].T * weight[:, None]).reshape(e.shape)
+    ds = dh @ v.transpose(0, 2, 1)
+    ds -= (dh * taken).sum(-1, keepdims=True)
+    ds *= a
+    steps = {"query": ds @ k / seen * _SCALE, "key": ds.transpose(0, 2, 1) @ (q / seen), "value": a.transpose(0, 2, 1) @ (dh / seen)}
+    de = dh
+    for name, d in steps.items():
         g[name][:] = _rows(e).T @ _rows(d)
-        de += _times(d, model[name].T)
-    g["tokens"][:] = (inputs.ravel() == np.arange(CLASSES + 1)[:, None]).astype(np.float32) @ _rows(de)
-    g["places"][:] = de.sum(0)
+        de = de + _times(d, model[name].T)
+    hot = np.zeros((inputs.size, CLASSES + 1), np.float32)
+    hot[np.arange(inputs.size), inputs.ravel()] = 1
+    g["tokens"][:], g["places"][:] = hot.T @ _rows(de), de.sum(0)
     return flat
 
 
-def train(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, passes: int = 3, batch: int = 64, rate: float = 0.01) -> np.ndarray:
+def train(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, passes: int = 1, batch: int = 64, rate: float = 0.01) -> np.ndarray:
     """The model after `passes` over all windows (Adam, falling rate)."""
     flat, first, second = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
     order = np.random.RandomState(11)
@@ -99,34 +135,38 @@ def train(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, passes: int
     return flat
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(lengths: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts of `lengths` tokens that lie one after the other.
 
     (places, at_start, scored): the token of each window's place; whether it is
     its text's first; and whether the window scores it. Each token is scored
-    once, in the first window that gives it CONTEXT tokens before it, if any.
+    once, in the first window that gives it `context` tokens before it, if any.
     """
-    step = WINDOW - CONTEXT
+    step = WINDOW - context
     count = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // step)), 0)
     text = np.repeat(np.arange(len(lengths)), count)
     begin = (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * step
     within = begin[:, None] + np.arange(WINDOW)
-    scored = (within < lengths[text][:, None]) & ((begin[:, None] == 0) | (np.arange(WINDOW) >= CONTEXT))
+    scored = (within < lengths[text][:, None]) & ((begin[:, None] == 0) | (np.arange(WINDOW) >= context))
     places = np.minimum(within, np.maximum(lengths[text] - 1, 0)[:, None]) + (np.cumsum(lengths) - lengths)[text][:, None]
     return places, within == 0, scored
 
 
+def _cut(classes: np.ndarray, lengths: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs and targets of the windows over some texts, and the tokens that are targets, in order."""
+    places, at_start, scored = windows(lengths, context)
+    return np.where(at_start, START, classes[np.maximum(places - 1, 0)]), np.where(scored, classes[places], -1), places[scored]
+
+
 def examples(texts: Iterable[tuple[np.ndarray, np.ndarray]], lot: int = 4096) -> Iterator[np.ndarray]:
-    """Inputs and targets of all windows over all texts, in lots of `lot` to twice as many; fewer only if there are no more.
+    """Inputs and targets that cover all texts, in lots of `lot` windows to twice as many; fewer only if there are no more.
 
     `texts` gives the classes of some texts one after the other and their
-    lengths. Each token is the target of one window.
+    lengths. Each token is the target of one window; these don't overlap.
     """
     held = np.zeros((2, 0, WINDOW), np.int8)
     for classes, lengths in texts:
-        places, at_start, scored = windows(lengths)
-        inputs = np.where(at_start, START, classes[np.maximum(places - 1, 0)])
-        held = np.concatenate([held, np.stack([inputs, np.where(scored, classes[places], -1)]).astype(np.int8)], 1)
+        held = np.concatenate([held, np.stack(_cut(classes, lengths, 0)[:2]).astype(np.int8)], 1)
         while held.shape[1] >= 2 * lot:
             yield held[:, :lot]
             held = held[:, lot:]
@@ -134,12 +174,10 @@ def examples(texts: Iterable[tuple[np.ndarray, np.ndarray]], lot: int = 4096) ->
         yield held
 
 
-def log_probabilities(flat: np.ndarray, classes: np.ndarray, lengths: np.ndarray, batch: int = 256) -> np.ndarray:
+def log_probabilities(flat: np.ndarray, classes: np.ndarray, lengths: np.ndarray, batch: int = 64) -> np.ndarray:
     """The natural log probability of each token's class, for texts of `lengths` tokens one after the other."""
-    model, result = views(flat), np.zeros(len(classes), np.float32)
-    places, at_start, scored = windows(lengths)
-    for i in range(0, len(places), batch):
-        at, use = places[i : i + batch], scored[i : i + batch]
-        z, _ = forward(model, np.where(at_start[i : i + batch], START, classes[np.maximum(at - 1, 0)]))
-        result[at[use]] = np.take_along_axis(z, classes[at][..., None], -1)[..., 0][use]
+    inputs, targets, tokens = _cut(classes, lengths, CONTEXT)
+    result = np.zeros(len(classes), np.float32)
+    if len(inputs):
+        result[tokens] = np.concatenate([scores(flat, inputs[i : i + batch], targets[i : i + batch]) for i in range(0, len(inputs), batch)])
     return result
