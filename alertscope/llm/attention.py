@@ -40,6 +40,10 @@ def _grown(x: np.ndarray) -> np.ndarray:
     return x.astype(np.int32).view(np.float32)
 
 
+#: Rows of a block of a matrix product.
+_BLOCK = 128
+
+
 def views(flat: np.ndarray) -> dict[str, np.ndarray]:
     """The model's matrices as views of one vector."""
     ends = np.cumsum([0, *(int(np.prod(shape)) for shape in _SHAPES.values())])
@@ -56,8 +60,20 @@ def initial(shares: np.ndarray) -> np.ndarray:
 
 
 def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """`x @ matrix` as one product over all windows."""
-    return (_rows(x) @ matrix).reshape(*x.shape[:-1], matrix.shape[1])
+    """`x @ matrix`, in blocks of rows too small for threads, which would cost more than they save."""
+    rows = _rows(x)
+    whole, result = len(rows) // _BLOCK * _BLOCK, np.empty((len(rows), matrix.shape[1]), np.float32)
+    np.matmul(rows[:whole].reshape(-1, _BLOCK, rows.shape[1]), matrix, out=result[:whole].reshape(-1, _BLOCK, matrix.shape[1]))
+    np.matmul(rows[whole:], matrix, out=result[whole:])
+    return result.reshape(*x.shape[:-1], matrix.shape[1])
+
+
+def _across(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The product of `x`, transposed, and `y` over all rows, in the same blocks."""
+    x, y = _rows(x), _rows(y)
+    whole = len(x) // _BLOCK * _BLOCK
+    parts = x[:whole].reshape(-1, _BLOCK, x.shape[1]).transpose(0, 2, 1) @ y[:whole].reshape(-1, _BLOCK, y.shape[1])
+    return parts.sum(0) + x[whole:].T @ y[whole:]
 
 
 def _rows(x: np.ndarray) -> np.ndarray:
@@ -76,10 +92,10 @@ def _attend(model: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarra
 
 def _odds(model: dict[str, np.ndarray], h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each class's odds for rows of hidden values, and their sums; the quotient is the probability."""
-    p = h @ model["out"]
+    p = _times(h, model["out"])
     p += model["bias"]
     p = _grown(p)
-    return p, p @ np.ones(CLASSES, np.float32)
+    return p, _times(p, np.ones((CLASSES, 1), np.float32))[:, 0]
 
 
 def scores(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -102,19 +118,19 @@ def gradient(model: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarr
     p[counted, target[counted]] -= sums[counted]
     # Rows are scaled where they are narrow, not among all classes or places.
     weight = ((target >= 0) / (sums * max(1, len(counted)))).astype(np.float32)
-    g["out"][:], g["bias"][:] = (h * weight[:, None]).T @ p, weight @ p
-    dh = (p @ model["out"].T * weight[:, None]).reshape(e.shape)
+    g["out"][:], g["bias"][:] = _across(h * weight[:, None], p), _across(weight[:, None], p)[0]
+    dh = (_times(p, model["out"].T) * weight[:, None]).reshape(e.shape)
     ds = dh @ v.transpose(0, 2, 1)
     ds -= (dh * taken).sum(-1, keepdims=True)
     ds *= a
     steps = {"query": ds @ k / seen * _SCALE, "key": ds.transpose(0, 2, 1) @ (q / seen), "value": a.transpose(0, 2, 1) @ (dh / seen)}
     de = dh
     for name, d in steps.items():
-        g[name][:] = _rows(e).T @ _rows(d)
+        g[name][:] = _across(e, d)
         de = de + _times(d, model[name].T)
     hot = np.zeros((inputs.size, CLASSES + 1), np.float32)
     hot[np.arange(inputs.size), inputs.ravel()] = 1
-    g["tokens"][:], g["places"][:] = hot.T @ _rows(de), de.sum(0)
+    g["tokens"][:], g["places"][:] = _across(hot, de), de.sum(0)
     return flat
 
 
