@@ -91,6 +91,10 @@ SPDX = r"SPDX-License-Identifier:[\x20\t(]*([A-Za-z0-9.-]+?)(?:-only|-or-later)?
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+)?$"
 
 _WORD = r"[^a-z0-9.-]+"
+
+#: What is cut from a word; version 3.0 is also written 3.
+_EDGES = r"^[.-]+|(?:\.0)?[.-]*$"
+
 _SENTENCE = r"\n|(?<=[.!?])\s+"
 
 #: The break after a long line that ends no sentence, with the comment marks of the next line.
@@ -98,7 +102,8 @@ _WRAPPED = r"(?<=[^\n]{40}[^\n.!?:])[\x20\t]*\r?\n[\x20\t]*(?:[#*/;%]+[\x20\t]*)
 
 
 def _words(sentence: str) -> list[str]:
-    return [word.strip(".-") for word in re.split(_WORD, sentence.lower()) if word.strip(".-")]
+    words = (re.sub(_EDGES, "", word) for word in re.split(_WORD, sentence.lower()))
+    return [word for word in words if word]
 
 
 def version_pattern(license: str) -> str:
@@ -128,8 +133,9 @@ def _speaks(text: Column) -> Column:
 
 def _sentences(files: DataFrame) -> DataFrame:
     spoken = files.where(_speaks(F.lower("text")))
-    parts = F.filter(F.split(F.regexp_replace("text", _WRAPPED, " "), _SENTENCE), lambda s: _speaks(F.lower(s)))
-    return spoken.select("file_id", F.explode(F.array_distinct(parts)).alias("sentence"))
+    # Each line also counts by itself, as text that ends no sentence may stand before a statement.
+    both = (F.filter(F.split(text, _SENTENCE), lambda s: _speaks(F.lower(s))) for text in (F.col("text"), F.regexp_replace("text", _WRAPPED, " ")))
+    return spoken.select("file_id", F.explode(F.array_union(*both)).alias("sentence"))
 
 
 def stated_licenses(files: DataFrame, least: float = 0.75) -> DataFrame:
@@ -150,7 +156,7 @@ def stated_licenses(files: DataFrame, least: float = 0.75) -> DataFrame:
     spdx = F.regexp_extract("sentence", SPDX, 1)
     identified = sentences.where(spdx != "").select("file_id", F.struct(F.lit(-2.0).alias("distance"), spdx.alias("license")).alias("best"))
 
-    bare = F.transform(F.split(F.lower("sentence"), _WORD), lambda w: F.regexp_replace(w, r"^[.-]+|[.-]+$", ""))
+    bare = F.transform(F.split(F.lower("sentence"), _WORD), lambda w: F.regexp_replace(w, _EDGES, ""))
     words = sentences.where(spdx == "").select("sentence").distinct().select("sentence", F.explode(bare).alias("word")).where("word != ''")
     words = words.groupBy("sentence", "word").count().join(rarities, "word", "left")
     words = words.select("sentence", "word", (F.col("count") * F.coalesce("rarity", F.lit(other))).alias("value"))
