@@ -7,7 +7,9 @@ customer id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertscope.operators.graph import connected_components
@@ -68,35 +70,75 @@ def campaign_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
-def coordinated_sources(alerts: DataFrame, similarity: float = 0.8, min_customers: int = 3) -> DataFrame:
-    """Pairs of addresses that attack nearly the same customers, a sign of one botnet.
+#: Bits of an address's sketch: each says whether an odd number of its customers fall on it.
+BITS = 1024
 
-    Columns: ip_a, ip_b (the smaller text first), shared and combined (customers
-    that both, or at least one, have alerts of), similarity (their ratio, at
-    least the given one). Both addresses have at least `min_customers`.
+
+def similar_candidates(links: DataFrame, similarity: float, min_customers: int) -> DataFrame:
+    """Pairs of addresses that may attack nearly the same customers: all that do, and few others.
+
+    `links` has one row per ip and id_cliente, with size, the address's number
+    of customers. Columns: ip_a, ip_b (the smaller text first), size_a, size_b.
 
     Customers are ranked from the least to the most attacked. Two similar
-    addresses must share one of their first few customers, few enough that the
-    rest alone couldn't make them similar. So only addresses that meet there
-    are compared, and busy customers hardly ever bring any together.
+    addresses must share several of their first few customers, few enough that
+    the rest alone couldn't make them similar. Only addresses that share up to
+    three of these at once meet, so customers that many addresses attack bring
+    few together. Sketches, which never differ more than the sets, then rule
+    out most of those that aren't similar.
     """
-    links = alerts.where((F.col("ip") != "") & F.col("id_cliente").isNotNull()).select("ip", "id_cliente").distinct()
-    sizes = links.groupBy("ip").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_customers)
-    links = links.join(sizes, "ip")
     attackers = links.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("attackers"))
     rarest_first = Window.partitionBy("ip").orderBy("attackers", "id_cliente")
     ranked = links.join(attackers, "id_cliente").withColumn("rank", F.row_number().over(rarest_first))
 
     # The small allowance keeps rounding from losing a pair at the limit.
     least = lambda number: F.ceil(number - 1e-6)
-    leading = ranked.where(F.col("rank") <= F.col("size") - least(similarity * F.col("size")) + 1)
-    side = lambda rows, s: rows.select("id_cliente", *(F.col(c).alias(f"{c}_{s}") for c in ("ip", "size", "rank")))
+    most = min(3, max(1, math.ceil(similarity * min_customers - 1e-6)))
+
+    def together(size: Column) -> Column:
+        """How many shared customers two addresses meet by, given the larger one's size. Large ones would have too many choices of several."""
+        return F.when(size <= 20, most).when(size <= 200, min(2, most)).otherwise(1)
+
+    # The other address may be the larger one.
+    numbers = F.sequence(together(F.floor(F.col("size") / similarity + 1e-6)), together(F.col("size")))
+    leading = ranked.withColumn("together", F.explode(numbers)).where(F.col("rank") <= F.col("size") - least(similarity * F.col("size")) + F.col("together"))
+    key = ["ip", "size", "together"]
+    choices = leading.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("rank", "id_cliente"))).alias("rest"))
+    choices = choices.select(*key, F.array().cast("array<bigint>").alias("chosen"), F.lit(0).alias("rank"), "rest")
+    for number in range(1, most + 1):
+        left = lambda i: F.when(F.col("together") > number, F.slice("rest", i + 2, F.size("rest"))).otherwise(F.slice("rest", 1, 0))
+        longer = F.transform("rest", lambda c, i: F.struct(F.concat("chosen", F.array(c["id_cliente"])).alias("chosen"), c["rank"].alias("rank"), left(i).alias("rest")))
+        itself = F.array(F.struct("chosen", "rank", "rest"))
+        choices = choices.select(*key, F.explode(F.when(F.col("together") >= number, longer).otherwise(itself)).alias("c")).select(*key, "c.*")
+
+    side = lambda s: choices.select(F.xxhash64("chosen").alias("met_by"), "together", *(F.col(c).alias(f"{c}_{s}") for c in ("ip", "size", "rank")))
     needed = least((F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)))
-    # What both can share if this is the first customer they have in common.
-    possible = 1 + F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
-    met = side(leading, "a").join(side(leading, "b"), "id_cliente").where((F.col("ip_a") < F.col("ip_b")) & (possible >= needed))
+    # What both can share if these are the first customers they have in common.
+    possible = F.col("together") + F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
+    met = side("a").join(side("b"), ["met_by", "together"]).where((F.col("ip_a") < F.col("ip_b")) & (possible >= needed))
     pairs = met.select("ip_a", "ip_b", "size_a", "size_b").distinct()
 
+    place = F.pmod(F.xxhash64("id_cliente"), F.lit(BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id_cliente), {BITS}) % 64 as int))")
+    words = [F.bit_xor(F.when(F.floor(place / 64) == word, bit).otherwise(F.lit(0).cast("bigint"))) for word in range(BITS // 64)]
+    sketches = links.groupBy("ip").agg(F.array(*words).alias("sketch"))
+    sketched = lambda s: sketches.select(F.col("ip").alias(f"ip_{s}"), F.col("sketch").alias(f"sketch_{s}"))
+    apart = sum(F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in range(BITS // 64))
+    pairs = pairs.join(sketched("a"), "ip_a").join(sketched("b"), "ip_b").where(apart <= F.col("size_a") + F.col("size_b") - 2 * needed)
+    return pairs.select("ip_a", "ip_b", "size_a", "size_b")
+
+
+def coordinated_sources(alerts: DataFrame, similarity: float = 0.8, min_customers: int = 3) -> DataFrame:
+    """Pairs of addresses that attack nearly the same customers, a sign of one botnet.
+
+    Columns: ip_a, ip_b (the smaller text first), shared and combined (customers
+    that both, or at least one, have alerts of), similarity (their ratio, at
+    least the given one). Both addresses have at least `min_customers`.
+    """
+    links = alerts.where((F.col("ip") != "") & F.col("id_cliente").isNotNull()).select("ip", "id_cliente").distinct()
+    sizes = links.groupBy("ip").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_customers)
+    links = links.join(sizes, "ip")
+    pairs = similar_candidates(links, similarity, min_customers)
     both = pairs.join(links.select(F.col("ip").alias("ip_a"), "id_cliente"), "ip_a").join(links.select(F.col("ip").alias("ip_b"), "id_cliente"), ["ip_b", "id_cliente"])
     counted = both.groupBy("ip_a", "ip_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
     counted = counted.withColumn("combined", F.col("size_a") + F.col("size_b") - F.col("shared"))

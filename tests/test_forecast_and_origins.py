@@ -65,6 +65,20 @@ def test_similar_sources_match_all_pairs(spark, similarity, least):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_sources_of_common_customers_hardly_meet(spark):
+    """Most addresses attack some of the same 60 customers, a few attack many more; only similar ones may be compared in full."""
+    rng = random.Random(5)
+    own = {f"10.1.{i // 250}.{i % 250}": set(rng.sample(range(60), 7)) for i in range(1500)}
+    own |= {f"10.9.{i}.{j}": set(range(i + j, i + 30 * (i + 1))) for i in range(9) for j in range(2)}
+    own |= {f"10.10.0.{i}": set(rng.sample(range(900), 300)) for i in range(20)}
+    links = spark.createDataFrame([(ip, c, len(customers)) for ip, customers in own.items() for c in customers], "ip string, id_cliente bigint, size bigint")
+    shared = {(a, b): len(own[a] & own[b]) for a, b in itertools.combinations(sorted(own), 2)}
+    similar = {pair for pair, n in shared.items() if 10 * n >= 8 * len(own[pair[0]] | own[pair[1]])}
+    found = {(r.ip_a, r.ip_b) for r in campaigns.similar_candidates(links, 0.8, 3).collect()}
+    assert similar <= found and len(similar) >= 9
+    assert len(found) < 0.01 * sum(n > 0 for n in shared.values())
+
+
 def test_countries_come_from_the_last_report(spark):
     days = [("2024-03-01", "10:00:00", "ES"), ("2024-03-01", "10:00:00", "AR"), ("2024-03-01", "10:00:00", None), ("2024-03-01", "09:59:59", ""), ("2024-03-04", "24:00:00", "  "), ("2024-03-05", "00:00:00", " FR"), ("2024-03-09", None, None), (None, "10:00:00", None)]
     rows = [("dos", i, 1, fecha and dt.date.fromisoformat(fecha), hora, "alto", 1, "192.0.2.1", country, None) for i, (fecha, hora, country) in enumerate(days)]
