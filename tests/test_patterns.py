@@ -78,6 +78,15 @@ def test_sequences_match_all_subsequences(spark):
     assert_same_rows(rows_of(sequences.attack_sequences(spark.createDataFrame(rows, ALERT_SCHEMA), support=0.005)), expected)
 
 
+def test_patterns_of_long_sequences_are_counted_where_they_are_read(spark):
+    """A sequence that holds all patterns must not become a row for each of them in between."""
+    rows = [alert(FAMILIES[i % 5 if i % 7 else i % 3], START + i * HOUR / 60, client=client) for client in range(40) for i in range(120)]
+    found = sequences.attack_sequences(spark.createDataFrame(rows, ALERT_SCHEMA))
+    listed = rows_of(found)
+    assert len(listed) == sum(5**n for n in range(2, 6)) and {r[1:] for r in listed} == {(40, 40, 1.0)}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_templates_match_all_pairs(spark):
     rng = random.Random(2)
     names = ["ana", "luis", "eva", "Ana"]
