@@ -116,6 +116,17 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark, tmp_path):
     assert_same_rows(after_second, rows_of(read_alerts(spark, src)))
 
 
+def test_a_load_leaves_one_file_for_each_date(spark, tmp_path):
+    landing, table = tmp_path / "landing", tmp_path / "table"
+    write_feeds(spark, str(landing), GOLDEN_ROWS * 30)
+    for feed in FEED_TABLES.values():  # each feed is a folder of several files
+        spark.read.parquet(f"{landing}/{feed}.parquet").repartition(4).write.parquet(f"{landing}/several/{feed}.parquet")
+    loaded = incremental_alert_load(spark, f"{landing}/several", str(table), f"{tmp_path}/checkpoint")
+    assert loaded.count() == len(GOLDEN_ROWS) * 30
+    files = [len(list(date.glob("*.parquet"))) for date in table.glob("fecha=*")]
+    assert len(files) > 3 and set(files) == {1}
+
+
 def test_streaming_ingest_and_reports_survive_restarts(spark, tmp_path):
     src = data_dir("sf0.001")
     landing = str(tmp_path / "landing")
