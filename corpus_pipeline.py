@@ -60,9 +60,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, location: str) ->
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each document's subword ids: doc_id, ids, n_tokens, and whether decoding them gives the text back."""
     in_small_batches(spark)
-    model = piece_model()
-    codes = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.piece_ids("text", model).alias("ids"))
-    return codes.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (pieces.piece_text("ids", model) == F.col("text")).alias("restorable"))
+    codes = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.piece_codes("text", piece_model()).alias("code"))
+    return codes.select("doc_id", "code.ids", F.size("code.ids").alias("n_tokens"), (F.col("code.text") == F.col("text")).alias("restorable"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
