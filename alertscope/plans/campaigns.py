@@ -77,8 +77,8 @@ BITS = 1024
 def similar_candidates(links: DataFrame, similarity: float, min_customers: int) -> DataFrame:
     """Pairs of addresses that may attack nearly the same customers: all that do, and few others.
 
-    `links` has one row per ip and id_cliente, with size, the address's number
-    of customers. Columns: ip_a, ip_b (the smaller text first), size_a, size_b.
+    `links` has one row per ip and id_cliente. Columns: ip_a, ip_b (the smaller
+    text first), size_a, size_b (their numbers of customers).
 
     Customers are ranked from the least to the most attacked. Two similar
     addresses must share several of their first few customers, few enough that
@@ -89,7 +89,8 @@ def similar_candidates(links: DataFrame, similarity: float, min_customers: int)
     """
     attackers = links.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("attackers"))
     rarest_first = Window.partitionBy("ip").orderBy("attackers", "id_cliente")
-    ranked = links.join(attackers, "id_cliente").withColumn("rank", F.row_number().over(rarest_first))
+    ranked = links.select("ip", "id_cliente").join(attackers, "id_cliente").withColumn("rank", F.row_number().over(rarest_first))
+    ranked = ranked.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("ip")))
 
     # The small allowance keeps rounding from losing a pair at the limit.
     least = lambda number: F.ceil(number - 1e-6)
@@ -136,12 +137,12 @@ def coordinated_sources(alerts: DataFrame, similarity: float = 0.8, min_customer
     least the given one). Both addresses have at least `min_customers`.
     """
     links = alerts.where((F.col("ip") != "") & F.col("id_cliente").isNotNull()).select("ip", "id_cliente").distinct()
-    sizes = links.groupBy("ip").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_customers)
-    links = links.join(sizes, "ip")
-    pairs = similar_candidates(links, similarity, min_customers)
-    both = pairs.join(links.select(F.col("ip").alias("ip_a"), "id_cliente"), "ip_a").join(links.select(F.col("ip").alias("ip_b"), "id_cliente"), ["ip_b", "id_cliente"])
-    counted = both.groupBy("ip_a", "ip_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-    counted = counted.withColumn("combined", F.col("size_a") + F.col("size_b") - F.col("shared"))
+    sized = links.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("ip"))).where(F.col("size") >= min_customers)
+    pairs = similar_candidates(sized, similarity, min_customers)
+    pairs = pairs.select("ip_a", "ip_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+    # `links` still lie by address and customer, so only the customers of the pairs' first addresses move.
+    both = pairs.join(sized.select(F.col("ip").alias("ip_a"), "id_cliente"), "ip_a").join(links.withColumnRenamed("ip", "ip_b"), ["ip_b", "id_cliente"])
+    counted = both.groupBy("ip_a", "ip_b", "sizes").agg(F.count(F.lit(1)).alias("shared")).withColumn("combined", F.col("sizes") - F.col("shared"))
     return counted.select("ip_a", "ip_b", "shared", "combined", (F.col("shared") / F.col("combined")).alias("similarity")).where(F.col("similarity") >= similarity)
 
 

@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import itertools
 import random
+import re
 import statistics
 
 import pytest
@@ -65,6 +66,17 @@ def test_similar_sources_match_all_pairs(spark, similarity, least):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_only_one_side_moves_when_customers_are_compared(spark):
+    rows = [alert("dos", START, ip, c) for ip in ("192.0.2.1", "192.0.2.2") for c in range(5)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = campaigns.coordinated_sources(spark.createDataFrame(rows, ALERT_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"Exchange hashpartitioning\(ip_b#\d+, id_cliente#", plan)) == 1
+
+
 def test_sources_of_common_customers_hardly_meet(spark):
     """Most addresses attack some of the same 60 customers, a few attack many more; only similar ones may be compared in full."""
     rng = random.Random(5)
