unified_table_reports: count the alerts once for all eight reports

Symptom: unified_table_reports read 6,367,072 rows for 397,940 alerts (the profiler, 0.01 GB).
Evidence: the summary of all alerts was kept, but only one report used it. Spark didn't recognise kept grouping sets in the others, so nine scans of the table each counted everything again.
Fix: the summary is grouped by a named key instead of grouping sets. Spark recognises it, and all reports read the kept rows.
Effect: at 1 GB of input CPU 1018 -> 1083 s, shuffle 2.15 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 5.26 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3882 -> 3414 s, shuffle 14.55 -> 13.37 GB, spill 0.00 -> 0.00 GB, read 70.24 -> 33.36 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1016 -> 848 s, shuffle 2.10 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 10.16 -> 5.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -2,11 +2,11 @@
 
 The eight reports group the same alerts by type, hour, date, country, address
 and customer, plus a grand total. Instead of eight jobs (and the four KPI
-statements) each scanning every feed, one grouping-sets aggregation computes
-every grouping in a single scan, with the rolling-window counts as
-conditional aggregates. That summary is a few rows per type, hour, date,
-country, address and customer; it is kept for the eight small report
-derivations and each report is written as JSON records for the front end.
+statements) each scanning every feed, one aggregation computes every grouping
+in a single scan, with the rolling-window counts as conditional aggregates.
+That summary is a few rows per type, hour, date, country, address and
+customer; it is kept for the eight small report derivations and each report is
+written as JSON records for the front end.
 """
 
 from __future__ import annotations
@@ -54,18 +54,15 @@ def dashboard_summary(alerts: DataFrame, as_of=None) -> DataFrame:
         (F.col("ts") >= rolling_cutoff(as_of, dt.timedelta(days=7))).alias("in_7d"),
         risk_score("riesgo").alias("score"),
     )
-    grouped = base.groupingSets([[k] for k in _KEYS] + [[]], *_KEYS).agg(
+    # Spark doesn't recognise kept grouping sets when they are used a second time, and would count again for each report.
+    each = base.withColumn("grp", F.explode(F.array(*map(F.lit, (*_KEYS, "total")))))
+    return each.groupBy("grp", *[F.when(F.col("grp") == k, F.col(k)).alias(k) for k in _KEYS]).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("in_24h")).alias("n_24h"),
         F.count_if(F.col("in_7d")).alias("n_7d"),
         F.sum("score").alias("score_sum"),
         F.count("score").alias("scored"),
-        *[F.grouping(k).alias(f"g_{k}") for k in _KEYS],
     )
-    grp = F.when(F.col("g_id_tipo") == 0, "id_tipo")
-    for k in _KEYS[1:]:
-        grp = grp.when(F.col(f"g_{k}") == 0, k)
-    return grouped.select(grp.otherwise("total").alias("grp"), *_KEYS, "n", "n_24h", "n_7d", "score_sum", "scored")
 
 
 def _part(summary: DataFrame, grp: str) -> DataFrame:

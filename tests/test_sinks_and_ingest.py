@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from alertscope.plans import jobs, refresh
-from alertscope.schema import FEED_TABLES, TYPES_TABLE
+from alertscope.schema import ALERT_SCHEMA, FEED_TABLES, TYPES_TABLE
 from alertscope.sources import read_alerts, read_attack_types
 from alertscope.sources.jdbc import ingest_feed_database, read_jdbc
 from alertscope.streaming import (
@@ -182,3 +182,22 @@ def test_reports_read_the_table_kept_by_the_incremental_load(spark, tmp_path):
 
     (record,) = reported("kpis")
     assert record["total_alertas"] == read_ingested_alerts(spark, table).count() < read_alerts(spark, src).count()
+
+
+def test_all_reports_come_from_one_count_of_the_alerts(spark):
+    src = data_dir("sf0.001")
+    records, summary = refresh.dashboard_records(read_alerts(spark, src), read_attack_types(spark, src), AS_OF)
+    leaves = records._jdf.queryExecution().withCachedData().collectLeaves()
+    summary.unpersist()
+    # Besides the kept summary, only the types are read.
+    assert [leaves.apply(i).nodeName() == "InMemoryRelation" for i in range(leaves.size())].count(False) == 1
+
+
+def test_summary_counts_null_keys_and_repeated_alerts(spark):
+    day = dt.date(2024, 3, 31)
+    rows = [("dos", 1, 1, day, 0, None, "alto", 7, "192.0.2.1", "ES")] * 2 + [("dos", None, None, None, None, None, None, None, None, None)]
+    found = refresh.dashboard_summary(spark.createDataFrame(rows, ALERT_SCHEMA), AS_OF).collect()
+    counts = {(r.grp, None if r.grp == "total" else r[r.grp]): r.n for r in found}
+    keys = {"id_tipo": 1, "hour": 0, "fecha": day, "country": "ES", "ip": "192.0.2.1", "id_cliente": 7}
+    assert counts == {(k, v): 2 for k, v in keys.items()} | {(k, None): 1 for k in keys} | {("total", None): 3}
+    assert refresh.dashboard_summary(spark.createDataFrame([], ALERT_SCHEMA), AS_OF).count() == 0
